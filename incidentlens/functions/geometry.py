@@ -21,34 +21,30 @@ def make_point(lon: Column, lat: Column) -> Column:
 def plain_decimal(value: Column) -> Column:
     """Shortest text that reads back as the same double, in plain notation.
 
-    Starts from Spark's shortest round-trip text (which switches to ``1.0E-4``
-    style for small and large magnitudes), moves the decimal point by the
-    exponent, and drops trailing zeros and a trailing point. Zero, including
-    negative zero, is ``0``.
+    Spark prints a double as its shortest round-trip text, in plain form with
+    a trailing ``.0`` for whole numbers, or as ``d.dddE<n>`` below 1e-3 and
+    from 1e7 on. Plain text only loses the ``.0``; exponent text has its
+    digits shifted by the exponent. Zero, including negative zero, is ``0``.
     """
     text = value.cast("string")
-    sign = F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
-    unsigned = F.regexp_replace(text, r"^-", "")
-    mantissa = F.split_part(unsigned, F.lit("E"), F.lit(1))
-    exponent = F.coalesce(F.split_part(unsigned, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
-    int_part = F.split_part(mantissa, F.lit("."), F.lit(1))
-    frac_part = F.split_part(mantissa, F.lit("."), F.lit(2))
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent  # digits before the decimal point
-    n = F.length(digits)
+    sign = F.regexp_extract(text, r"^(-?)", 1)
+    # Mantissa digits without the point and without trailing zeros (at least one digit).
+    digits = F.concat(
+        F.regexp_extract(text, r"^-?([0-9])\.", 1),
+        F.regexp_replace(F.regexp_extract(text, r"\.([0-9]*)E", 1), r"0+\z", ""),
+    )
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).cast("int")
     shifted = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
-                            F.substring(digits, point + 1, n)))
+        F.when(exponent < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+        .when(F.length(digits) <= exponent + 1,
+              F.concat(sign, digits, F.repeat(F.lit("0"), exponent + 1 - F.length(digits))))
+        .otherwise(F.concat(sign, F.substring(digits, F.lit(1), exponent + 1), F.lit("."),
+                            F.substring(digits, exponent + 2, F.lit(400))))
     )
-    trimmed = F.when(F.contains(shifted, F.lit(".")), F.regexp_replace(shifted, r"\.?0+\z", "")).otherwise(shifted)
-    # Digits left of the point never carry a leading zero unless the number is below one.
-    trimmed = F.regexp_replace(trimmed, r"^0+(?=[0-9])", "")
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(value == F.lit(0.0), F.lit("0"))
-        .otherwise(F.concat(sign, trimmed))
+        F.when(value == F.lit(0.0), F.lit("0"))
+        .when(F.contains(text, F.lit("E")), shifted)
+        .otherwise(F.regexp_replace(text, r"\.0\z", ""))
     )
 
 

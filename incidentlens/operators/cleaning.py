@@ -29,6 +29,13 @@ TIMESTAMP_FIELDS = ["report_date_time", "offense_date"]
 
 CLEAN_COLUMNS = rename_columns(RAW_FIELDS)
 
+CLEAN_SCHEMA = (
+    "report_number string, report_date_time timestamp_ntz, offense_date timestamp_ntz, "
+    "crime_against_category string, offense_sub_category string, offense_category string, "
+    "offense_code string, offense_code_description string, precinct string, sector string, "
+    "beat string, neighborhood string, longitude double, latitude double"
+)
+
 # Cleaning constants: the placeholder text, masked latitude texts and the
 # category that marks a record as not a crime.
 PLACEHOLDER = "-"

@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName("incidentlens")
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false",
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
                        "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
