@@ -1,9 +1,72 @@
 -- Shared stages of the incident datasets, as DuckDB CTEs over the tables
 -- feed_records, incident_store and zones. A dataset file whose first line is
 -- "-- uses stages" is run as WITH <these stages> <its SELECT>.
+feed_parsed AS (
+    SELECT seq, fetched_at, page_day, page_offset, body,
+           CASE WHEN json_valid(body) THEN
+               CASE WHEN json_type(body) = 'OBJECT' THEN CAST(CAST(body AS JSON) AS MAP(VARCHAR, VARCHAR)) END
+           END AS record
+    FROM feed_records
+),
+feed_keyed AS (
+    SELECT seq, any_value(page_day) AS page_day, any_value(fetched_at) AS fetched_at,
+           any_value(record['report_number']) AS report_number, any_value(record) AS record
+    FROM feed_parsed
+    WHERE record IS NOT NULL AND record['report_number'] IS NOT NULL
+    GROUP BY seq
+),
+store_cursor AS (
+    SELECT coalesce(CAST(max(CASE WHEN regexp_full_match(record['offense_date'], '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?')
+                                  THEN TRY_CAST(record['offense_date'] AS TIMESTAMP) END) AS DATE) + 1,
+                    DATE '2025-01-01') AS cursor_date,
+           DATE '2026-01-31' AS today
+    FROM incident_store
+),
+merge_inputs AS (
+    SELECT v.variant, s.report_number, s.seq, s.record
+    FROM incident_store s, (VALUES ('upsert'), ('incremental'), ('lookback')) v(variant)
+    UNION ALL
+    SELECT 'upsert', report_number, seq, record FROM feed_keyed
+    UNION ALL
+    SELECT 'incremental', f.report_number, f.seq, f.record FROM feed_keyed f, store_cursor c
+    WHERE f.page_day BETWEEN c.cursor_date AND c.today
+    UNION ALL
+    SELECT 'lookback', f.report_number, f.seq, f.record FROM feed_keyed f, store_cursor c
+    WHERE f.page_day BETWEEN c.cursor_date - 30 AND c.today
+    UNION ALL
+    SELECT 'backfill', report_number, seq, record FROM feed_keyed
+    WHERE page_day BETWEEN DATE '2025-01-01' AND DATE '2026-01-31'
+),
+merge_entries AS (
+    SELECT variant, report_number, seq, e.key AS field, e.value AS value, pos
+    FROM (SELECT variant, report_number, seq, unnest(map_entries(record)) AS e,
+                 unnest(range(1, CAST(cardinality(record) AS BIGINT) + 1)) AS pos
+          FROM merge_inputs)
+),
+merge_fields AS (
+    SELECT variant, report_number, field,
+           max({'seq': seq, 'value': value}) AS latest, min({'seq': seq, 'pos': pos}) AS first
+    FROM merge_entries GROUP BY ALL
+),
+merged AS (
+    SELECT k.variant, k.report_number, k.seq,
+           coalesce(m.record, MAP {}::MAP(VARCHAR, VARCHAR)) AS record
+    FROM (SELECT variant, report_number, max(seq) AS seq FROM merge_inputs GROUP BY ALL) k
+    LEFT JOIN (SELECT variant, report_number,
+                      map_from_entries(list({'key': field, 'value': latest.value} ORDER BY first.seq, first.pos)) AS record
+               FROM merge_fields GROUP BY ALL) m
+      ON m.variant = k.variant AND m.report_number = k.report_number
+),
+record_sources AS (
+    SELECT 'store' AS source, report_number AS store_key, record FROM incident_store
+    UNION ALL
+    SELECT 'feed', NULL, record FROM feed_parsed WHERE record IS NOT NULL
+    UNION ALL
+    SELECT 'ingested', report_number, record FROM merged WHERE variant = 'incremental'
+),
 field_values AS (
     SELECT
-        report_number AS store_key,
+        source, store_key,
         list_filter(map_entries(record), lambda e: lower(e.key) = 'report_number')[1].value AS report_number,
         list_filter(map_entries(record), lambda e: lower(e.key) = 'report_date_time')[1].value AS report_date_time_text,
         list_filter(map_entries(record), lambda e: lower(e.key) = 'offense_date')[1].value AS offense_date_text,
@@ -18,11 +81,11 @@ field_values AS (
         list_filter(map_entries(record), lambda e: lower(e.key) = 'neighborhood')[1].value AS neighborhood,
         list_filter(map_entries(record), lambda e: lower(e.key) = 'longitude')[1].value AS longitude,
         list_filter(map_entries(record), lambda e: lower(e.key) = 'latitude')[1].value AS latitude
-    FROM incident_store
+    FROM record_sources
 ),
-typed AS (
+typed_all AS (
     SELECT
-        report_number,
+        source, report_number,
         CASE WHEN regexp_full_match(report_date_time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?')
              THEN TRY_CAST(report_date_time_text AS TIMESTAMP) END AS report_date_time,
         CASE WHEN regexp_full_match(offense_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?')
@@ -31,13 +94,16 @@ typed AS (
         nibrs_offense_code_description, precinct, sector, beat, neighborhood, longitude, latitude
     FROM field_values
 ),
+typed AS (
+    SELECT * EXCLUDE (source) FROM typed_all WHERE source = 'store'
+),
 screened AS (
     SELECT DISTINCT
-        report_number, report_date_time, offense_date,
+        source, report_number, report_date_time, offense_date,
         nibrs_crime_against_category AS crime_against_category, offense_sub_category, offense_category,
         nibrs_offense_code AS offense_code, nibrs_offense_code_description AS offense_code_description,
         precinct, sector, beat, neighborhood, longitude, latitude
-    FROM typed
+    FROM typed_all
 ),
 placeholder_free AS (
     SELECT * FROM screened
@@ -52,8 +118,8 @@ coordinates AS (
     FROM placeholder_free
     WHERE latitude IS NULL OR latitude NOT IN ('REDACTED', '-1.0')
 ),
-clean AS (
-    SELECT report_number, report_date_time, date_trunc('second', offense_date) AS offense_date,
+clean_all AS (
+    SELECT source, report_number, report_date_time, date_trunc('second', offense_date) AS offense_date,
            crime_against_category, offense_sub_category, offense_category, offense_code,
            offense_code_description, precinct, sector, beat, neighborhood, longitude, latitude
     FROM coordinates
@@ -65,6 +131,9 @@ clean AS (
       AND crime_against_category <> 'NOT_A_CRIME'
       AND NOT (longitude = 0 AND latitude = 0)
 ),
+clean AS (
+    SELECT * EXCLUDE (source) FROM clean_all WHERE source = 'store'
+),
 zone_shapes AS (
     SELECT zone_id, name AS zone_name, area_name, geometry_type,
            CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
@@ -91,10 +160,10 @@ zone_boxes AS (
     FROM zone_edges GROUP BY zone_id
 ),
 points AS (
-    SELECT DISTINCT longitude AS px, latitude AS py FROM clean
+    SELECT DISTINCT source, longitude AS px, latitude AS py FROM clean_all
 ),
 ring_tests AS (
-    SELECT p.px, p.py, e.zone_id, e.part, e.ring,
+    SELECT p.source, p.px, p.py, e.zone_id, e.part, e.ring,
            sum(CASE WHEN ((e.y1 > p.py) <> (e.y2 > p.py))
                      AND ((e.x2 - e.x1) * (p.py - e.y1) - (p.px - e.x1) * (e.y2 - e.y1)) * (e.y2 - e.y1) > 0
                     THEN 1 ELSE 0 END) AS crossings,
@@ -107,21 +176,24 @@ ring_tests AS (
     GROUP BY ALL
 ),
 part_tests AS (
-    SELECT px, py, zone_id, part, bool_or(on_edge) AS on_edge,
+    SELECT source, px, py, zone_id, part, bool_or(on_edge) AS on_edge,
            bool_or(ring = 1 AND crossings % 2 = 1) AS in_outer,
            bool_or(ring > 1 AND crossings % 2 = 1) AS in_hole
     FROM ring_tests GROUP BY ALL
 ),
 hits AS (
-    SELECT px, py, zone_id FROM part_tests GROUP BY ALL
+    SELECT source, px, py, zone_id FROM part_tests GROUP BY ALL
     HAVING NOT bool_or(on_edge) AND bool_or(in_outer AND NOT in_hole)
 ),
-joined AS (
+joined_all AS (
     SELECT c.*, {'x': c.longitude, 'y': c.latitude} AS geometry, z.zone_id, z.zone_name, z.area_name
-    FROM clean c
-    LEFT JOIN hits h ON h.px = c.longitude AND h.py = c.latitude
+    FROM clean_all c
+    LEFT JOIN hits h ON h.source = c.source AND h.px = c.longitude AND h.py = c.latitude
     LEFT JOIN zone_shapes z ON z.zone_id = h.zone_id
 ),
+joined AS (
+    SELECT * EXCLUDE (source) FROM joined_all WHERE source = 'store'
+),
 faceted AS (
     SELECT * FROM joined
     WHERE offense_date IS NOT NULL AND neighborhood IS NOT NULL
