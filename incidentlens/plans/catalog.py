@@ -29,7 +29,7 @@ from incidentlens.session import new_work_dir
 from incidentlens.sources import csv as csv_sink
 from incidentlens.sources import feed as feed_source
 from incidentlens.sources import jdbc, zones as zone_store
-from incidentlens.sources.store import write_version
+from incidentlens.sources.store import store_view, write_version
 from incidentlens.sources.tables import read_feed, read_store, read_zones
 from incidentlens.streaming import ingest as streaming
 
@@ -86,7 +86,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store merged with every mergeable landed record, written as a new version."""
     merged = merge_records(read_store(spark, data_dir), feed_source.feed_records(read_feed(spark, data_dir)))
     path = write_version(merged, new_work_dir(spark, "store"))
-    return spark.read.parquet(path)
+    return store_view(spark.read.parquet(path))
 
 
 def ingest_cursor(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from incidentlens.operators.upsert import merge_records
 from incidentlens.sources.feed import feed_records
 from incidentlens.sources.store import (
-    STORE_COLUMNS, empty_store, is_complete, latest_version, read_latest, version_path, write_version,
+    empty_store, is_complete, latest_version, read_latest, store_view, version_path, write_version,
 )
 
 FEED_SCHEMA = "seq bigint, fetched_at timestamp, page_day date, page_offset int, body string"
@@ -32,7 +32,7 @@ FEED_SCHEMA = "seq bigint, fetched_at timestamp, page_day date, page_offset int,
 def ensure_base_version(spark: SparkSession, store_root: str, base: DataFrame | None) -> None:
     """Writes the starting store as version 0 unless the store already has versions."""
     if latest_version(spark, store_root) is None:
-        write_version((base if base is not None else empty_store(spark)).select(*STORE_COLUMNS), store_root, 0)
+        write_version(base if base is not None else empty_store(spark), store_root, 0)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
@@ -81,4 +81,4 @@ def run_until_caught_up(spark: SparkSession, landing_path: str, store_root: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_latest(spark, store_root)
+    return store_view(read_latest(spark, store_root))
