@@ -20,9 +20,12 @@ on a grid cell plus an exact test:
   test runs inside the join condition, so a left outer join gives the
   "keep unmatched points" rule directly.
 
-The grid is derived from the zones alone. It is broadcast when its measured
-size is under ``broadcast_limit_bytes`` (the join then needs no shuffle of
-the incidents at all); past that bound it is an ordinary shuffled equi-join,
+The grid is derived from the zones alone. One aggregate over the zones gives
+their count, the cell size and a proven upper bound on the grid's size
+(zones times cells per zone, edges times the cells they can be copied to).
+The grid is broadcast only when that bound is under
+``broadcast_limit_bytes``; the join then needs no shuffle of the incidents
+at all. Past the bound it is an ordinary shuffled equi-join on the cell,
 where adaptive execution splits cells that hold many points.
 
 The containment test uses only multiplications and comparisons (no division),
@@ -124,16 +127,43 @@ def zone_edges(geometry: DataFrame) -> DataFrame:
     ).where(n > 0).select("zone_id", "part", "ring", "e.*")
 
 
-def grid_cell_size(geometry: DataFrame, cells_per_side: int = CELLS_PER_SIDE) -> float:
-    """Cell size from the largest zone's bounding box (one small aggregate over zones)."""
+def zone_extent_stats(geometry: DataFrame) -> dict:
+    """One small aggregate over the zones: count, largest bounding-box side, total vertices."""
     pts = F.flatten(F.flatten(F.col("coordinates")))
     xs = F.transform(pts, lambda p: p[0])
     ys = F.transform(pts, lambda p: p[1])
     extent = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-    largest = geometry.agg(F.max(extent).alias("extent")).first()["extent"]
-    if largest is None or largest <= 0:
+    row = geometry.agg(
+        F.count("*").alias("zones"),
+        F.max(extent).alias("extent"),
+        F.coalesce(F.sum("vertex_count"), F.lit(0)).alias("vertices"),
+    ).first()
+    return row.asDict()
+
+
+def grid_cell_size(geometry: DataFrame, cells_per_side: int = CELLS_PER_SIDE) -> float:
+    """Cell size from the largest zone's bounding box."""
+    return _cell_size(zone_extent_stats(geometry)["extent"], cells_per_side)
+
+
+def _cell_size(extent, cells_per_side: int = CELLS_PER_SIDE) -> float:
+    if extent is None or extent <= 0:
         return 1.0
-    return float(largest) / cells_per_side
+    return float(extent) / cells_per_side
+
+
+def grid_size_bound(stats: dict, cell_size: float) -> int:
+    """Upper bound, in bytes, of the grid built with ``cell_size``.
+
+    A zone spans at most ``s = extent / cell_size + 1`` cells per side, so it
+    has at most ``s * s`` grid rows, and each edge is copied into at most
+    ``s`` rows of at most ``s`` cells.
+    """
+    extent = stats["extent"] or 0.0
+    side = int(extent / cell_size) + 2
+    rows = stats["zones"] * side * side
+    edges = stats["vertices"] * side * side
+    return rows * _ROW_BYTES + edges * _EDGE_BYTES
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -208,16 +238,18 @@ def strictly_inside(px: Column, py: Column, rings: Column) -> Column:
 
 def grid_for_join(geometry: DataFrame, cell_size: float | None = None,
                   broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, float]:
-    """The zone grid, marked for broadcast when its measured size is within the limit."""
-    size = cell_size or grid_cell_size(geometry)
+    """The zone grid, marked for broadcast when its size bound is within the limit.
+
+    One aggregate over the zones gives the zone count, the cell size and a
+    proven bound on the grid's size; an empty zone set fails here.
+    """
+    stats = zone_extent_stats(geometry)
+    if stats["zones"] == 0:
+        raise NoZonesError("the zone input has no rows")
+    size = cell_size or _cell_size(stats["extent"])
     grid = zone_grid(geometry, size)
-    measured = grid.agg(
-        F.count("*").alias("rows"),
-        F.coalesce(F.sum(F.aggregate("rings", F.lit(0), lambda acc, r: acc + F.size(r["edges"]))), F.lit(0))
-        .alias("edges"),
-    ).first()
-    estimate = measured["rows"] * _ROW_BYTES + measured["edges"] * _EDGE_BYTES
-    return (F.broadcast(grid) if estimate <= broadcast_limit_bytes else grid), size
+    fits = grid_size_bound(stats, size) <= broadcast_limit_bytes
+    return (F.broadcast(grid) if fits else grid), size
 
 
 def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", lat: str = "latitude",

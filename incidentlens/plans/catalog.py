@@ -54,13 +54,13 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_incidents(_typed(spark, data_dir))
 
 
-def _geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.zone_geometry(read_zones(spark, data_dir))
+def _geometry(spark: SparkSession, data_dir: str, check_not_empty: bool = True) -> DataFrame:
+    return spatial.zone_geometry(read_zones(spark, data_dir), check_not_empty)
 
 
 def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ALL: every clean incident joined to its zones."""
-    return spatial.zone_join(_clean(spark, data_dir), _geometry(spark, data_dir))
+    """ALL: every clean incident joined to its zones (the join itself fails on an empty zone set)."""
+    return spatial.zone_join(_clean(spark, data_dir), _geometry(spark, data_dir, check_not_empty=False))
 
 
 def _faceted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,19 @@ PAGE_SIZE = 1000
 DEFAULT_START = dt.date(2025, 1, 1)
 
 
+# JSON's insignificant white space.
+JSON_SPACE = " \t\r\n"
+
+
 def parsed_body(body: Column) -> Column:
     """The body as a field map, or null unless it is one complete JSON object.
 
     ``from_json`` stops after the first value, so a body with text after the
     closing brace would otherwise pass; the brace check rejects it.
     """
-    record = F.from_json(body, RECORD_TYPE)
-    whole = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z")
-    return F.when(whole, record)
+    trimmed = F.btrim(body, F.lit(JSON_SPACE))
+    whole = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+    return F.when(whole, F.from_json(body, RECORD_TYPE))
 
 
 def _in_range(page_day: Column, start, end) -> Column:
@@ -39,9 +43,14 @@ def _in_range(page_day: Column, start, end) -> Column:
 
 
 def with_parsed(feed: DataFrame) -> DataFrame:
-    """Landed rows with ``record`` (map or null) and the key text."""
+    """Landed rows with ``record`` (map or null) and the key text.
+
+    The body is parsed inside a one-element ``explode``. Catalyst does not
+    push filters on a generator's output below it, so each body is parsed
+    exactly once even though later filters and projections all read the map.
+    """
     return (
-        feed.withColumn("record", parsed_body(F.col("body")))
+        feed.select("*", F.explode(F.array(parsed_body(F.col("body")))).alias("record"))
         .withColumn("report_number", F.try_element_at(F.col("record"), F.lit(KEY_FIELD)))
     )
 

@@ -17,14 +17,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session's parallelism.
+
+    A table written as a single row group is read by one task whatever the
+    split size. Parsing JSON bodies and record maps costs far more than
+    moving the raw rows, so such a narrow scan is dealt round-robin over
+    every core first. A scan of a large table already has at least as many
+    splits as cores and is returned as it is, without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed: one row per record a daily fetch returned."""
-    return read_table(spark, data_dir, FEED_TABLE)
+    return spread(read_table(spark, data_dir, FEED_TABLE))
 
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed raw store: one row per report number with its field map."""
-    return read_table(spark, data_dir, STORE_TABLE)
+    return spread(read_table(spark, data_dir, STORE_TABLE))
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
