@@ -124,3 +124,16 @@ def test_shares_sum_to_one_and_counts_skip_null_zones(spark):
     assert {r.zone_name: r.incident_count for r in dashboard.zone_counts(rows).collect()} == {"Z1": 2}
     markers = dashboard.marker_points(rows).where(F.col("report_number") == "R2").first()
     assert markers.color == "blue"
+
+
+def test_dashboard_bundle_matches_single_datasets(spark, small_dir):
+    from incidentlens.plans import catalog
+    from incidentlens.plans.dashboard import dashboard_tables
+    from incidentlens.sources.tables import read_zones
+
+    bundle = dashboard_tables(catalog.zone_join(spark, small_dir), read_zones(spark, small_dir))
+    try:
+        for name in ("zone_counts", "delay_stats", "top_neighborhoods", "choropleth_classes"):
+            assert sorted(bundle.tables[name].collect()) == sorted(getattr(catalog, name)(spark, small_dir).collect())
+    finally:
+        bundle.release()

@@ -70,3 +70,25 @@ def test_zone_store_replace_round_trips_and_is_idempotent(spark, small_dir, tmp_
         o = original[r.zone_id]
         assert (r.name, r.area_name, r.tract, r.geoid, r.water_area) == (o.name, o.area_name, o.tract, o.geoid, o.water_area)
         assert json.loads(r.geometry) == json.loads(o.geometry)
+
+
+def test_geojson_collection_reads_as_the_zone_table(spark, small_dir, tmp_path):
+    import json
+
+    zones = read_zones(spark, small_dir).orderBy("zone_id").collect()
+    collection = {"type": "FeatureCollection", "features": [
+        {"type": "Feature",
+         "properties": {"name": z.name, "area_name": z.area_name, "tract": z.tract, "geoid": z.geoid,
+                        "land_area": z.land_area, "water_area": z.water_area},
+         "geometry": json.loads(z.geometry)}
+        for z in zones
+    ]}
+    path = tmp_path / "zones.geojson"
+    path.write_text(json.dumps(collection), encoding="utf-8")
+    back = {r.zone_id: r for r in zone_store.read_geojson_zones(spark, str(path)).collect()}
+    assert sorted(back) == [z.zone_id for z in zones]
+    for z in zones:
+        r = back[z.zone_id]
+        assert (r.name, r.area_name, r.tract, r.geoid, r.land_area, r.water_area, r.geometry_type) == (
+            z.name, z.area_name, z.tract, z.geoid, z.land_area, z.water_area, z.geometry_type)
+        assert json.loads(r.geometry) == json.loads(z.geometry)
