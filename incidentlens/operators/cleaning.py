@@ -66,7 +66,13 @@ def field_value(record: Column, name: str) -> Column:
 
 
 def typed_incidents(store: DataFrame, record_col: str = "record") -> DataFrame:
-    """One row per record: the fourteen fields, timestamps parsed row by row."""
+    """One row per record: the fourteen fields, timestamps parsed row by row.
+
+    The fields are produced by a one-element ``inline``: Catalyst keeps later
+    filters above a generator, so each field is read from the map once per
+    row, and that work stays wherever the input rows are (after any spread of
+    a narrow scan), instead of being copied into every pushed-down predicate.
+    """
     record = F.col(record_col)
     cols = []
     for name in RAW_FIELDS:
@@ -74,7 +80,7 @@ def typed_incidents(store: DataFrame, record_col: str = "record") -> DataFrame:
         if name in TIMESTAMP_FIELDS:
             value = parse_timestamp(value)
         cols.append(value.alias(name))
-    return store.select(*cols)
+    return store.select(F.inline(F.array(F.struct(*cols))))
 
 
 def coordinate(text: Column) -> Column:
@@ -84,11 +90,10 @@ def coordinate(text: Column) -> Column:
 
 def _survives(df: DataFrame) -> Column:
     """Row-local rules applied after duplicate removal and the placeholder screen."""
-    lon = coordinate(F.col("longitude"))
-    lat = coordinate(F.col("latitude"))
+    lon, lat = F.col("_lon"), F.col("_lat")
     not_masked = F.col("latitude").isNull() | ~F.col("latitude").isin(MASKED_LATITUDES)
     complete = lon.isNotNull() & lat.isNotNull()
-    for c in df.columns:
+    for c in CLEAN_COLUMNS:
         if c not in ("longitude", "latitude"):
             complete = complete & F.col(c).isNotNull()
     crime = ~F.col("crime_against_category").eqNullSafe(F.lit(NOT_A_CRIME))
@@ -97,9 +102,20 @@ def _survives(df: DataFrame) -> Column:
 
 
 def _screened(typed: DataFrame) -> DataFrame:
-    """Renamed, whole-row distinct, placeholder rows dropped (nulls pass)."""
+    """Renamed, coordinates parsed, whole-row distinct, placeholder rows dropped (nulls pass).
+
+    The parsed coordinates ride along as ``_lon``/``_lat``; they are functions
+    of the coordinate text, so adding them does not change which rows are
+    distinct, and every screen can run before the distinct's shuffle.
+    """
     renamed = typed.toDF(*rename_columns(typed.columns))
-    return renamed.dropDuplicates().where(
+    parsed = renamed.select(
+        "*",
+        F.inline(F.array(F.struct(
+            coordinate(F.col("longitude")).alias("_lon"), coordinate(F.col("latitude")).alias("_lat"),
+        ))),
+    )
+    return parsed.dropDuplicates().where(
         ~F.col("crime_against_category").eqNullSafe(F.lit(PLACEHOLDER))
         & ~F.col("precinct").eqNullSafe(F.lit(PLACEHOLDER))
     )
@@ -108,8 +124,8 @@ def _screened(typed: DataFrame) -> DataFrame:
 def _finish(rows: DataFrame) -> DataFrame:
     return rows.select(
         *[
-            coordinate(F.col("longitude")).alias("longitude") if c == "longitude"
-            else coordinate(F.col("latitude")).alias("latitude") if c == "latitude"
+            F.col("_lon").alias("longitude") if c == "longitude"
+            else F.col("_lat").alias("latitude") if c == "latitude"
             else whole_seconds(F.col("offense_date")).alias("offense_date") if c == "offense_date"
             else F.col(c)
             for c in CLEAN_COLUMNS
