@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.geometry import point_to_wkt
 from incidentlens.operators import cleaning, dashboard, delays, ingest, profile, spatial
-from incidentlens.operators.upsert import merge_records
+from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report, merge_records
 from incidentlens.plans import enrichment as enrichment_plan
 from incidentlens.plans import ingestion as ingestion_plan
 from incidentlens.session import new_work_dir
@@ -112,6 +112,18 @@ def missed_late_records(spark: SparkSession, data_dir: str, today: dt.date = AS_
     return ingest.missed_late_records(store, read_feed(spark, data_dir), ingest.cursor_value(store, today))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    store = read_store(spark, data_dir)
+    return ingest.late_arrival_profile(store, read_feed(spark, data_dir), ingest.cursor_value(store, today))
+
+
+def collapsed_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that merged several distinct offenses into one stored record."""
+    store = read_store(spark, data_dir)
+    updates = feed_source.feed_records(read_feed(spark, data_dir))
+    return collapsed_offense_report(store, updates)
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                        lookback_days: int = 0) -> DataFrame:
     run = ingestion_plan.incremental_ingest(
