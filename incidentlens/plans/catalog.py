@@ -366,18 +366,25 @@ def publish_joined(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_
 
 # The two daily jobs ------------------------------------------------------------------
 
+def _run_ingestion_job(spark: SparkSession, data_dir: str, today: dt.date, jdbc_url: str,
+                       jdbc_driver: str | None) -> ingestion_plan.IngestionJobResult:
+    work = new_work_dir(spark, "ingestion")
+    return ingestion_plan.ingestion_job(
+        read_store(spark, data_dir), read_feed(spark, data_dir), f"{work}/store", today,
+        clean_path=f"{work}/clean", jdbc_url=jdbc_url, jdbc_driver=jdbc_driver,
+    )
+
+
 def ingestion_job(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                   jdbc_url: str = EMBEDDED_DB_URL, jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
-    result = ingestion_plan.ingestion_job(
-        read_store(spark, data_dir), read_feed(spark, data_dir), new_work_dir(spark, "store"), today,
-        jdbc_url=jdbc_url, jdbc_driver=jdbc_driver,
-    )
-    return result.clean
+    """The published clean table after a daily ingestion run."""
+    return _run_ingestion_job(spark, data_dir, today, jdbc_url, jdbc_driver).published
 
 
 def enrichment_job(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                    jdbc_url: str = EMBEDDED_DB_URL, jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
-    clean = ingestion_job(spark, data_dir, today, jdbc_url, jdbc_driver)
+    """The joined table of a daily enrichment run over the clean table the ingestion run wrote."""
+    clean = _run_ingestion_job(spark, data_dir, today, jdbc_url, jdbc_driver).clean
     result = enrichment_plan.enrichment_job(
         clean, read_zones(spark, data_dir), new_work_dir(spark, "enrichment"),
         jdbc_url=jdbc_url, jdbc_driver=jdbc_driver,

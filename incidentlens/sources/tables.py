@@ -26,10 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     every core first. A scan of a large table already has at least as many
     splits as cores and is returned as it is, without a shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot inspect splits.
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
