@@ -49,3 +49,36 @@ def test_dataset_matches_its_statement(spark, duck, small_dir, name):
     want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
     assert list(spark_df.columns) == list(rel.columns)
     assert got == want
+
+
+# Datasets most exposed to nulls, repeated rows and repeated keys.
+ODD_SENSITIVE = [
+    "typed_incidents", "clean_incidents", "zone_join", "feed_scan", "skipped_feed_records", "keyed_upsert",
+    "duplicate_report", "category_audit", "facet_options", "top_neighborhoods", "missed_late_records",
+    "collapsed_offenses", "datetime_repair", "normalize_column_names",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tables_root):
+    folder = os.path.join(tables_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd table set beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for table in ("feed_records", "incident_store", "zones"):
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, table)}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_SENSITIVE)
+def test_dataset_matches_its_statement_on_odd_rows(spark, odd_duck, odd_dir, name):
+    spark_df = getattr(catalog, name)(spark, odd_dir)
+    got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=repr)
+    want = sorted((tuple(_norm(x) for x in r) for r in odd_duck.sql(STATEMENTS[name]).fetchall()), key=repr)
+    assert got == want
