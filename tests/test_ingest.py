@@ -77,3 +77,10 @@ def test_hot_key_lookup_matches_plain_join(spark):
     got = sorted((r.k, r.v, r.known) for r in lookup_by_key(rows, keys, "k", hot_rows=10).collect())
     want = sorted((r.k, r.v, r.known) for r in rows.join(keys, "k", "left").collect())
     assert got == want
+
+
+def test_day_windows_are_half_open_and_never_count_down(spark):
+    rows = ingest.day_windows(spark, dt.date(2025, 2, 27), dt.date(2025, 3, 1)).orderBy("day").collect()
+    assert [r.day for r in rows] == [dt.date(2025, 2, 27), dt.date(2025, 2, 28), dt.date(2025, 3, 1)]
+    assert rows[1].window_start == dt.datetime(2025, 2, 28) and rows[1].window_end == dt.datetime(2025, 3, 1)
+    assert ingest.day_windows(spark, dt.date(2025, 3, 2), dt.date(2025, 3, 1)).count() == 0
