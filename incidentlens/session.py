@@ -41,10 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running the jobs")
-    root = tempfile.mkdtemp(prefix="incidentlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # spark.checkpoint.dir cannot be changed on a running session; the context's
+    # checkpoint folder can, and later calls find it through getCheckpointDir().
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="incidentlens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
