@@ -48,6 +48,9 @@ CELLS_PER_SIDE = 4
 # Largest grid (in estimated bytes) that is broadcast to every task.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# Points in one cell above which the cell is joined by broadcast when the grid is shuffled.
+HOT_CELL_ROWS = 100_000
+
 # Estimated bytes per grid row and per edge kept in it.
 _ROW_BYTES = 64
 _EDGE_BYTES = 48
@@ -237,8 +240,8 @@ def strictly_inside(px: Column, py: Column, rings: Column) -> Column:
 
 
 def grid_for_join(geometry: DataFrame, cell_size: float | None = None,
-                  broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, float]:
-    """The zone grid, marked for broadcast when its size bound is within the limit.
+                  broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, float, dict, bool]:
+    """The zone grid, its cell size and zone statistics, and whether its size bound allows a broadcast.
 
     One aggregate over the zones gives the zone count, the cell size and a
     proven bound on the grid's size; an empty zone set fails here.
@@ -249,19 +252,26 @@ def grid_for_join(geometry: DataFrame, cell_size: float | None = None,
     size = cell_size or _cell_size(stats["extent"])
     grid = zone_grid(geometry, size)
     fits = grid_size_bound(stats, size) <= broadcast_limit_bytes
-    return (F.broadcast(grid) if fits else grid), size
+    return grid, size, stats, fits
 
 
 def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", lat: str = "latitude",
               cell_size: float | None = None, points_srid: int = WGS84_SRID,
-              zones_srid: int = WGS84_SRID, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+              zones_srid: int = WGS84_SRID, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+              hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """Left join of points to every zone that strictly contains them.
 
     Output: the input columns, ``geometry`` = {x: lon, y: lat}, then zone_id,
     zone_name and area_name (null when the point is in no zone).
+
+    With a broadcast grid no incident moves. Otherwise points are joined to
+    the grid by a shuffle on the cell, except points of hot cells (at least
+    ``hot_cell_rows`` points; at most rows / ``hot_cell_rows`` such cells):
+    those stay where they are and meet a broadcast of their cells' grid rows,
+    when that measured slice fits the broadcast limit.
     """
     check_srid(points_srid, zones_srid)
-    grid, size = grid_for_join(geometry, cell_size, broadcast_limit_bytes)
+    grid, size, _, fits = grid_for_join(geometry, cell_size, broadcast_limit_bytes)
     grid = grid.select(
         F.col("cx").alias("_gx"), F.col("cy").alias("_gy"),
         *JOIN_ZONE_COLUMNS, F.col("rings").alias("_rings"),
@@ -271,7 +281,10 @@ def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", la
         (F.col("_px") == F.col("_gx")) & (F.col("_py") == F.col("_gy"))
         & strictly_inside(F.col(lon), F.col(lat), F.col("_rings"))
     )
-    joined = keyed.join(grid, cond, "left")
+    if fits:
+        joined = keyed.join(F.broadcast(grid), cond, "left")
+    else:
+        joined = _split_hot_cells(keyed, grid, cond, hot_cell_rows, broadcast_limit_bytes)
     return joined.select(
         *points.columns,
         make_point(F.col(lon), F.col(lat)).alias("geometry"),
@@ -279,6 +292,28 @@ def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", la
     )
 
 
+def _split_hot_cells(keyed: DataFrame, grid: DataFrame, cond: Column, hot_cell_rows: int,
+                     broadcast_limit_bytes: int) -> DataFrame:
+    hot = (
+        keyed.groupBy("_px", "_py").agg(F.count("*").alias("_n"))
+        .where(F.col("_n") >= hot_cell_rows).select("_px", "_py")
+    )
+    hot_grid = grid.join(F.broadcast(hot.select(F.col("_px").alias("_gx"), F.col("_py").alias("_gy"))),
+                         ["_gx", "_gy"], "left_semi")
+    measured = hot_grid.agg(
+        F.count("*").alias("rows"),
+        F.coalesce(F.sum(F.aggregate("_rings", F.lit(0), lambda acc, r: acc + F.size(r["edges"]))), F.lit(0))
+        .alias("edges"),
+    ).first()
+    if measured["rows"] == 0 or measured["rows"] * _ROW_BYTES + measured["edges"] * _EDGE_BYTES > broadcast_limit_bytes:
+        return keyed.join(grid, cond, "left")
+    hot_points = keyed.join(F.broadcast(hot), ["_px", "_py"], "left_semi")
+    cold_points = keyed.join(F.broadcast(hot), ["_px", "_py"], "left_anti")
+    return cold_points.join(grid, cond, "left").unionByName(
+        hot_points.join(F.broadcast(hot_grid), cond, "left"), allowMissingColumns=False,
+    )
+
+
 def join_match_stats(joined: DataFrame, key: str = "report_number") -> DataFrame:
     """One row: joined rows, rows with a zone, distinct incidents, incidents in no zone.
 

@@ -146,7 +146,15 @@ def test_broadcast_and_shuffled_grids_agree(spark, small_dir):
     broadcast = spatial.zone_join(clean, geometry)
     shuffled = spatial.zone_join(clean, geometry, broadcast_limit_bytes=0)
     key = ["report_number", "zone_id"]
-    assert sorted(broadcast.select(*key).collect()) == sorted(shuffled.select(*key).collect())
+    expected = sorted(broadcast.select(*key).collect())
+    assert sorted(shuffled.select(*key).collect()) == expected
+    # A grid too large to broadcast whole, whose busy cells (here any cell with 20 points)
+    # meet a broadcast slice of the grid while the other cells are shuffled.
+    split = spatial.zone_join(clean, geometry, broadcast_limit_bytes=200_000, hot_cell_rows=20)
+    assert "Union" in split._jdf.queryExecution().executedPlan().toString()
+    assert sorted(split.select(*key).collect()) == expected
+    fallback = spatial.zone_join(clean, geometry, broadcast_limit_bytes=4096, hot_cell_rows=20)
+    assert sorted(fallback.select(*key).collect()) == expected
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
 
 
