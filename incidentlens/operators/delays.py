@@ -131,6 +131,24 @@ def delay_stats(rows: DataFrame) -> DataFrame:
     )
 
 
+def zone_delay_stats(rows: DataFrame) -> DataFrame:
+    """Per map zone: number of DELAYED delays, their mean and exact median.
+
+    Rows in no zone are left out; an incident in two zones counts in both.
+    Each zone's exact-median buffer holds at most one entry per whole-day
+    delay in the window, so a zone with most of the rows costs no more.
+    """
+    d = F.col("report_delay_days")
+    return (
+        delayed(rows).where(F.col("zone_name").isNotNull())
+        .groupBy("zone_name").agg(
+            F.count("*").cast("bigint").alias("delay_count"),
+            F.avg(d).cast("double").alias("mean_delay"),
+            F.median(d).cast("double").alias("median_delay"),
+        )
+    )
+
+
 def delay_quantiles_approx(rows: DataFrame, quantiles=APPROX_QUANTILES,
                            rank_error: float = APPROX_RANK_ERROR) -> DataFrame:
     """Approximate quantiles of the DELAYED delays, each an observed value within ``rank_error``.

@@ -330,6 +330,10 @@ def delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_stats(_recent(spark, data_dir))
 
 
+def zone_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.zone_delay_stats(_recent(spark, data_dir))
+
+
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_quantiles_approx(_recent(spark, data_dir))
 
