@@ -8,8 +8,8 @@ a distributed point-in-polygon join, and computes the dashboard datasets
 Layout:
 
 * ``functions`` - ``Column`` builders (timestamp rules, names, geometry text).
-* ``sources``   - readers and writers (feed landing, versioned store, zones,
-  CSV, JDBC).
+* ``sources``   - readers and writers (the paged feed as a Spark data source,
+  feed landing, versioned store, zones and GeoJSON files, CSV, JDBC).
 * ``operators`` - ``DataFrame -> DataFrame`` transformations (merge, cleaning,
   spatial join, aggregations).
 * ``plans``     - the daily jobs and the dashboard datasets composed from the

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.functions.names import rename_columns
+from incidentlens.functions.names import normalize_name_column, rename_columns
 from incidentlens.functions.timestamps import parse_timestamp, repair_datetime, whole_seconds
 
 # The fourteen raw fields kept for analysis, in output order.
@@ -191,8 +191,6 @@ def datetime_validity(store: DataFrame) -> DataFrame:
 
 def normalize_column_names(store: DataFrame) -> DataFrame:
     """Every distinct raw field name in the store with its clean column name."""
-    from incidentlens.functions.names import normalize_name_column
-
     names = store.select(F.explode(F.map_keys("record")).alias("raw_name")).distinct()
     return names.withColumn("clean_name", normalize_name_column(F.col("raw_name")))
 

@@ -144,11 +144,6 @@ def zone_extent_stats(geometry: DataFrame) -> dict:
     return row.asDict()
 
 
-def grid_cell_size(geometry: DataFrame, cells_per_side: int = CELLS_PER_SIDE) -> float:
-    """Cell size from the largest zone's bounding box."""
-    return _cell_size(zone_extent_stats(geometry)["extent"], cells_per_side)
-
-
 def _cell_size(extent, cells_per_side: int = CELLS_PER_SIDE) -> float:
     if extent is None or extent <= 0:
         return 1.0
