@@ -6,13 +6,14 @@ Progress lives in two places that agree by construction:
 
 * the streaming checkpoint records which landed files each batch read, so a
   restart processes only files that arrived since;
-* batch ``b`` writes store version ``b + 1`` (version 0 is the starting
-  store). A batch that is re-run after a failure finds its version complete
-  and does nothing, so a batch never takes effect twice.
+* batch ``b`` writes store version ``b + 1``. A batch that is re-run after a
+  failure finds its version complete and does nothing, so a batch never
+  takes effect twice.
 
-Each batch reads the latest finished version, merges the batch's mergeable
+Each batch reads the latest finished version (the starting store while there
+is none, so the starting store is never copied), merges the batch's mergeable
 records into it and writes the next version; unparseable and keyless records
-are skipped.
+are skipped. A restart must pass the same starting store.
 """
 
 from __future__ import annotations
@@ -35,13 +36,15 @@ def ensure_base_version(spark: SparkSession, store_root: str, base: DataFrame |
         write_version(base if base is not None else empty_store(spark), store_root, 0)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, store_root: str, base_store: DataFrame | None = None) -> None:
     """Merges one batch of landed rows into the store as version ``batch_id + 1``."""
     spark = batch.sparkSession
     number = batch_id + 1
     if is_complete(spark, version_path(store_root, number)):
         return
     current = read_latest(spark, store_root)
+    if current is None:
+        current = base_store if base_store is not None else empty_store(spark)
     merged = merge_records(current, feed_records(batch))
     write_version(merged, store_root, number)
 
@@ -61,11 +64,10 @@ def stream_ingest(spark: SparkSession, landing_path: str, store_root: str, check
                   base_store: DataFrame | None = None, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Starts the merge stream; with ``available_now`` it stops once everything landed is merged."""
-    ensure_base_version(spark, store_root, base_store)
     writer = (
         landing_stream(spark, landing_path, file_glob, max_files_per_trigger)
         .writeStream
-        .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, store_root))
+        .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, store_root, base_store))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -81,4 +83,7 @@ def run_until_caught_up(spark: SparkSession, landing_path: str, store_root: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store_view(read_latest(spark, store_root))
+    latest = read_latest(spark, store_root)
+    if latest is None:
+        return store_view(base_store if base_store is not None else empty_store(spark))
+    return store_view(latest)
