@@ -84,3 +84,17 @@ def test_day_windows_are_half_open_and_never_count_down(spark):
     assert [r.day for r in rows] == [dt.date(2025, 2, 27), dt.date(2025, 2, 28), dt.date(2025, 3, 1)]
     assert rows[1].window_start == dt.datetime(2025, 2, 28) and rows[1].window_end == dt.datetime(2025, 3, 1)
     assert ingest.day_windows(spark, dt.date(2025, 3, 2), dt.date(2025, 3, 1)).count() == 0
+
+
+def test_ingestion_job_on_empty_inputs_gives_an_empty_clean_table(spark):
+    from incidentlens.operators.cleaning import CLEAN_COLUMNS
+
+    empty_store = spark.createDataFrame([], STORE_SCHEMA)
+    empty_feed = spark.createDataFrame([], "seq bigint, fetched_at timestamp, page_day date, page_offset int, body string")
+    work = new_work_dir(spark, "empty-job")
+    url = f"jdbc:derby:memory:emptyjob{abs(hash(work)) % 10**8};create=true"
+    result = ingestion.ingestion_job(empty_store, empty_feed, f"{work}/store", TODAY, clean_path=f"{work}/clean",
+                                     jdbc_url=url, jdbc_driver="org.apache.derby.jdbc.EmbeddedDriver")
+    assert result.clean.count() == 0 and result.clean.columns == CLEAN_COLUMNS
+    assert result.published.count() == 0 and result.published.columns == CLEAN_COLUMNS
+    assert result.published_rows == 0
