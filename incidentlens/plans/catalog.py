@@ -75,10 +75,12 @@ def _recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_scan(spark: SparkSession, data_dir: str, start: dt.date = feed_source.DEFAULT_START,
               end: dt.date = AS_OF_DATE) -> DataFrame:
+    """Mergeable landed records, one per seq, whose page day lies in the range."""
     return feed_source.feed_scan(read_feed(spark, data_dir), start, end)
 
 
 def skipped_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows the merge cannot use, one per seq, with the reason."""
     return feed_source.skipped_feed_records(read_feed(spark, data_dir))
 
 
@@ -90,11 +92,13 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_cursor(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    """The first offense day the next incremental run fetches, and whether it is due."""
     return ingest.ingest_cursor(read_store(spark, data_dir), today)
 
 
 def ingest_stats(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                  lookback_days: int = 0) -> DataFrame:
+    """New report numbers an incremental run adds, with the run's day range."""
     store = read_store(spark, data_dir)
     start = ingest.run_start(store, today, lookback_days)
     return ingest.ingest_stats(store, read_feed(spark, data_dir), start, today)
@@ -102,17 +106,20 @@ def ingest_stats(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE
 
 def ingest_stats_by_day(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                         lookback_days: int = 0) -> DataFrame:
+    """Per day of an incremental run: landed records, page requests and first-added keys."""
     store = read_store(spark, data_dir)
     start = ingest.run_start(store, today, lookback_days)
     return ingest.ingest_stats_by_day(store, read_feed(spark, data_dir), start, today)
 
 
 def missed_late_records(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    """Landed records whose page day precedes the cursor, which a run without lookback never fetches."""
     store = read_store(spark, data_dir)
     return ingest.missed_late_records(store, read_feed(spark, data_dir), ingest.cursor_value(store, today))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    """Landed records per landing lag in days, and those a run without lookback misses."""
     store = read_store(spark, data_dir)
     return ingest.late_arrival_profile(store, read_feed(spark, data_dir), ingest.cursor_value(store, today))
 
@@ -126,6 +133,7 @@ def collapsed_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                        lookback_days: int = 0) -> DataFrame:
+    """The store after an incremental run from the cursor to ``today``."""
     run = ingestion_plan.incremental_ingest(
         read_store(spark, data_dir), read_feed(spark, data_dir), new_work_dir(spark, "store"), today, lookback_days,
     )
@@ -134,10 +142,12 @@ def incremental_ingest(spark: SparkSession, data_dir: str, today: dt.date = AS_O
 
 def incremental_ingest_lookback(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                                 lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The store after an incremental run that rereads ``lookback_days`` before the cursor."""
     return incremental_ingest(spark, data_dir, today, lookback_days)
 
 
 def initial_backfill(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    """The store after a first run into an empty store."""
     run = ingestion_plan.initial_backfill(read_feed(spark, data_dir), new_work_dir(spark, "store"), today)
     return run.store
 
@@ -154,10 +164,12 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Typing, cleaning and quality ------------------------------------------------------
 
 def typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen analysis fields of every stored record, timestamps parsed row by row."""
     return _typed(spark, data_dir)
 
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned analysis table."""
     return _clean(spark, data_dir)
 
 
@@ -168,22 +180,27 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per crime-against category before the coordinate and null screens, and after cleaning."""
     return cleaning.category_audit(_typed(spark, data_dir))
 
 
 def datetime_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored offense-date texts that are valid or repairable, against those that are not."""
     return cleaning.datetime_validity(read_store(spark, data_dir))
 
 
 def datetime_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored offense-date text and its ISO repair."""
     return cleaning.datetime_repair(read_store(spark, data_dir))
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw field name in the store with its clean column name."""
     return cleaning.normalize_column_names(read_store(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and column names of the typed, clean, zone and joined stages."""
     typed = _typed(spark, data_dir)
     clean = cleaning.clean_incidents(typed)
     geometry = _geometry(spark, data_dir)
@@ -193,15 +210,18 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_preview(spark: SparkSession, data_dir: str, stage: str = "clean", n: int = profile.PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` rows of a stage in key order, numbered."""
     stages = {"typed": _typed, "clean": _clean, "joined": _joined}
     return profile.stage_preview(stages[stage](spark, data_dir), n)
 
 
 def report_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean incident's reporting delay in whole days."""
     return delays.delay_report(_clean(spark, data_dir))
 
 
 def point_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean incident's point as WKT text."""
     return _clean(spark, data_dir).select(
         "report_number",
         point_to_wkt(F.struct(F.col("longitude").alias("x"), F.col("latitude").alias("y"))).alias("wkt"),
@@ -211,32 +231,39 @@ def point_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
 # Zones and the spatial join ---------------------------------------------------------
 
 def zone_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones as uniform multipolygons with part, ring and vertex counts; fails without zones."""
     return _geometry(spark, data_dir)
 
 
 def zone_store_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone store after replacing it with every zone, read back."""
     path = f"{new_work_dir(spark, 'zones')}/zones"
     zone_store.replace_zone_store(read_zones(spark, data_dir), path)
     return zone_store.read_zone_store(spark, path)
 
 
 def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean incident with each zone strictly containing it, or one row with no zone."""
     return _joined(spark, data_dir)
 
 
 def join_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows, rows with a zone, incidents, and incidents in no zone."""
     return spatial.join_match_stats(_joined(spark, data_dir))
 
 
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All joined rows per zone name."""
     return spatial.zone_totals(_joined(spark, data_dir))
 
 
 def zone_totals_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone with its total, zero when it has none."""
     return spatial.zone_totals_filled(read_zones(spark, data_dir), spatial.zone_totals(_joined(spark, data_dir)))
 
 
 def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's equal-width class (1 to 6) of its total count."""
     return spatial.choropleth_classes(zone_totals_filled(spark, data_dir))
 
 
@@ -244,97 +271,120 @@ def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faceted_total(spark: SparkSession, data_dir: str,
                   selection: dashboard.FacetSelection = dashboard.ALL_VALUES) -> DataFrame:
+    """Joined rows passing the six facet selections."""
     return dashboard.faceted_total(dashboard.faceted(_joined(spark, data_dir), selection))
 
 
 def facet_options(spark: SparkSession, data_dir: str,
                   selection: dashboard.FacetSelection = dashboard.ALL_VALUES) -> DataFrame:
+    """The options of each facet, narrowed by the selections before it."""
     return dashboard.facet_options(_joined(spark, data_dir), selection)
 
 
 def crime_against_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faceted rows per crime-against category, with shares."""
     return dashboard.crime_against_share(_faceted(spark, data_dir))
 
 
 def offense_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faceted rows per offense category, with shares."""
     return dashboard.offense_category_share(_faceted(spark, data_dir))
 
 
 def ordered_counts(spark: SparkSession, data_dir: str, field: str = "offense_category",
                    order: str = "count") -> DataFrame:
+    """Frequency table of one field with a position by count or by label."""
     return dashboard.ordered_counts(_faceted(spark, data_dir), field, order)
 
 
 def recent_incidents(spark: SparkSession, data_dir: str,
                      selection: dashboard.FacetSelection = dashboard.ALL_VALUES) -> DataFrame:
+    """Faceted rows whose offense and report both fall in the recent years."""
     return dashboard.recent_incidents(_joined(spark, data_dir), selection)
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per day, by offense date and by report date."""
     return dashboard.daily_counts(_recent(spark, data_dir))
 
 
 def rolling_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily series with the mean of the current and six previous day rows."""
     return dashboard.rolling_daily_average(dashboard.daily_counts(_recent(spark, data_dir)))
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last day of either daily series."""
     return dashboard.date_extent(_recent(spark, data_dir))
 
 
 def daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per offense day and crime-against category."""
     return dashboard.daily_category_counts(_recent(spark, data_dir))
 
 
 def hourly_subcategory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per offense hour and sub-category."""
     return dashboard.hourly_subcategory_counts(_recent(spark, data_dir))
 
 
 def subcategory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per sub-category, numbered by label."""
     return dashboard.subcategory_counts(_recent(spark, data_dir))
 
 
 def description_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per offense description, numbered by label."""
     return dashboard.description_counts(_recent(spark, data_dir))
 
 
 def zone_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per zone and crime-against category."""
     return dashboard.zone_category_counts(_recent(spark, data_dir))
 
 
 def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per zone."""
     return dashboard.zone_counts(_recent(spark, data_dir))
 
 
 def reporting_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent rows per reporting area."""
     return dashboard.reporting_area_counts(_recent(spark, data_dir))
 
 
 def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen feed neighbourhoods with most recent rows."""
     return dashboard.top_neighborhoods(_recent(spark, data_dir))
 
 
 def marker_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One map marker per recent row: position, colour and label."""
     return dashboard.marker_points(_recent(spark, data_dir))
 
 
 def delay_frequency(spark: SparkSession, data_dir: str, width: int = 1) -> DataFrame:
+    """Recent rows with a 0-60 day delay, per delay bin."""
     return delays.delay_frequency(_recent(spark, data_dir), width)
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty equal-width bins of the 0-60 day delays, with density."""
     return delays.delay_histogram(_recent(spark, data_dir))
 
 
 def delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and exact median of the 0-60 day delays."""
     return delays.delay_stats(_recent(spark, data_dir))
 
 
 def zone_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and exact median of the 0-60 day delays per zone."""
     return delays.zone_delay_stats(_recent(spark, data_dir))
 
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of the 0-60 day delays."""
     return delays.delay_quantiles_approx(_recent(spark, data_dir))
 
 
@@ -342,6 +392,7 @@ def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_filtered(spark: SparkSession, data_dir: str,
                     selection: dashboard.FacetSelection = dashboard.ALL_VALUES) -> DataFrame:
+    """The recent rows with their delays, written as CSV and read back."""
     path = f"{new_work_dir(spark, 'export')}/filtered_csv"
     rows = delays.with_report_delay(dashboard.recent_incidents(_joined(spark, data_dir), selection))
     csv_sink.export_filtered(rows, path)
@@ -349,6 +400,7 @@ def export_filtered(spark: SparkSession, data_dir: str,
 
 
 def joined_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined table written as CSV with WKT points and read back."""
     path = f"{new_work_dir(spark, 'export')}/joined_csv"
     csv_sink.write_joined_csv(_joined(spark, data_dir), path)
     return csv_sink.read_joined_csv(spark, path)
@@ -356,12 +408,14 @@ def joined_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_clean(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_DB_URL,
                   table: str = "clean_incidents", jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
+    """The clean table published to a SQL database and read back."""
     jdbc.publish_table(_clean(spark, data_dir), jdbc_url, table, driver=jdbc_driver)
     return ingestion_plan.conform_clean(jdbc.read_published(spark, jdbc_url, table, driver=jdbc_driver))
 
 
 def publish_joined(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_DB_URL,
                    table: str = "joined_incidents", jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
+    """The joined table published to a SQL database with WKT points and read back."""
     jdbc.publish_table(csv_sink.with_wkt_geometry(_joined(spark, data_dir)), jdbc_url, table, driver=jdbc_driver)
     back = jdbc.read_published(spark, jdbc_url, table, driver=jdbc_driver)
     types = {f.split(" ")[0]: f.split(" ")[1] for f in csv_sink.JOINED_CSV_SCHEMA.split(", ")}
