@@ -19,7 +19,6 @@ tables, whose size is the number of distinct labels, never over incident rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, fields
 from typing import Sequence
 
@@ -91,7 +90,8 @@ def recent(rows: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     Written as range comparisons on the raw columns so that, over a stored
     table, the bounds can reach the scan.
     """
-    start = F.lit(dt.datetime(min_year, 1, 1)).cast("timestamp_ntz")
+    # Text cast straight to a zone-less timestamp: no session or process time zone applies.
+    start = F.lit(f"{min_year:04d}-01-01 00:00:00").cast("timestamp_ntz")
     return rows.where((F.col("offense_date") >= start) & (F.col("report_date_time") >= start))
 
 
