@@ -92,3 +92,15 @@ def test_geojson_collection_reads_as_the_zone_table(spark, small_dir, tmp_path):
         assert (r.name, r.area_name, r.tract, r.geoid, r.land_area, r.water_area, r.geometry_type) == (
             z.name, z.area_name, z.tract, z.geoid, z.land_area, z.water_area, z.geometry_type)
         assert json.loads(r.geometry) == json.loads(z.geometry)
+
+
+def test_export_keeps_every_delay_and_follows_the_selection(spark, small_dir):
+    from incidentlens.operators.dashboard import FacetSelection
+
+    rows = catalog.export_filtered(spark, small_dir).collect()
+    delays = [r.report_delay_days for r in rows]
+    assert min(delays) < 0 and max(delays) > 60
+    assert all(r.geometry.startswith("POINT (") for r in rows)
+    one = catalog.export_filtered(spark, small_dir, FacetSelection(precinct=["NORTH"])).collect()
+    assert one and {r.precinct for r in one} == {"NORTH"}
+    assert len(one) < len(rows)
