@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Timestamps in the data are wall-clock values with
 # no zone; pinning the session zone keeps the few zone-aware conversions exact.
@@ -50,3 +50,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no other run uses, under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a frame below the shared work folder and reads it back.
+
+    Later steps then start from files that survive a lost executor, and a
+    costly frame that is used twice is computed once.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
