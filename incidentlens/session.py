@@ -59,5 +59,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     costly frame that is used twice is computed once.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
