@@ -3,8 +3,9 @@
 Rows of the matrix are distinct n-gram sets, columns are n-grams. Two sets that
 are similar enough must share a column among the first few of each, whatever
 the order of columns; how few follows from a set's size. Only those columns are
-shuffled. Sets that meet in one are brought together, and there the product of
-the incidence matrix with itself counts the overlap of every two of them, a
+shuffled. Sets that meet in one are brought together, first by a sketch of a few
+columns, which tells apart texts that merely share a passage. For the rest the
+product of the incidence matrix with itself counts the overlap of every two, a
 block of columns at a time.
 """
 
@@ -25,6 +26,8 @@ from incidentlens.session import stored
 
 SHINGLE = 5
 SIMILAR = (3, 4)  # an overlap of at least 3/4 of the union
+SKETCH = 64
+SKETCH_SHARE = 0.3  # of similar sets a sketch shares 3/4 on average; this is 8 standard deviations less
 BLOCK_SETS = 1500
 BLOCK_COLUMNS = 1024
 
@@ -80,14 +83,14 @@ def common_columns(docs: DataFrame, sample_docs: int = 2000, share: float = 0.00
 
 
 def set_members(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_key of every document."""
+    """doc_id, n_shingles, set_key and sketch (the smallest hashes of the set) of every document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), _set_key(s)) for s in shingle_sets(batch.column(1).to_pylist())]
-            sizes, keys = zip(*sets, strict=True) if sets else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                                             ["doc_id", "n_shingles", "set_key"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, n_shingles long, set_key long")
+            sets = [(len(s), _set_key(s), s[:SKETCH].astype(np.uint32).tobytes()) for s in shingle_sets(batch.column(1).to_pylist())]
+            sizes, keys, sketches = zip(*sets, strict=True) if sets else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
+                                             ["doc_id", "n_shingles", "set_key", "sketch"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, n_shingles long, set_key long, sketch binary")
 
 
 def meeting_sets(docs: DataFrame) -> DataFrame:
@@ -175,43 +178,75 @@ def similar_links(left_keys: np.ndarray, left: list[np.ndarray], right_keys: np.
     return np.array([(x, top(x)) for x in root if top(x) != x], np.int64).reshape(-1, 2)
 
 
+def _cells(met: DataFrame) -> DataFrame:
+    """Cuts large groups of sets that meet into blocks, and puts every two blocks (i, j) of a group into a cell."""
+    blocks = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                         lambda o: F.struct("pivot", F.least(o, "own").alias("i"), F.greatest(o, "own").alias("j"), "own"))
+    return (met.join(blocks, "pivot").withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+            .select("set_key", F.explode(others).alias("cell")))
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    """``rows`` has pivot, i, j, own, set_key and the hashes of a set."""
+    return rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
+
+
+def _sides(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray, list[np.ndarray]]]:
+    """Of each cell the pivot, and the keys and sets of its two blocks."""
+    for pivot, i, j, own, keys, blobs in runs(batches, 3):
+        key, once = np.unique(np.array(keys), return_index=True)
+        block = np.array(own)[once]
+        a, b = np.flatnonzero(block == i[0]), np.flatnonzero(block == j[0])
+        if len(a) and len(b) and len(key) > 1:
+            found = [np.frombuffer(blobs[n], kind) for n in once]
+            yield pivot[0], key[a], [found[n] for n in a], key[b], [found[n] for n in b]
+
+
+def close_sets(met: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``met`` whose set has a sketch like that of another set of the group."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pivot, left_keys, left, right_keys, right in _sides(batches, np.uint32):
+            least = SKETCH_SHARE * np.minimum.outer([len(s) for s in left], [len(s) for s in right])
+            a, b = np.nonzero((overlaps(left, right) >= least) & (left_keys[:, None] != right_keys))
+            if len(a):
+                keys = np.unique(np.concatenate([left_keys[a], right_keys[b]]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), pivot))], ["set_key", "pivot"])
+
+    sketches = members.groupBy(F.col("set_key")).agg(F.first("sketch").alias("sketch"))
+    placed = _cells(met).join(sketches, "set_key").select("cell.*", "set_key", "sketch")
+    return _by_cell(placed).mapInArrow(compare, "set_key long, pivot long").distinct()
+
+
 def set_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """a and b: links between set keys that have the components of all links.
 
-    Texts of one document per set are fetched for the sets that meet others.
-    Groups of more than ``BLOCK_SETS`` sets are cut into blocks, and every two
-    blocks meet in a task of their own.
+    Whole sets are needed only for those with a like sketch in their group; they
+    are made anew from the text of one document per set.
     """
-    met = stored(meeting_sets(docs), "meeting-sets")
-    first = members.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = met.select("set_key").distinct().join(first, "set_key").select(F.col("set_key").alias("of_set"), F.col("doc_id").alias("of_doc"))
+    close = stored(close_sets(stored(meeting_sets(docs), "meeting-sets"), members), "close-sets")
+    first = members.groupBy("set_key").agg(F.min("doc_id").alias("of_doc"))
+    wanted = _cells(close).groupBy("set_key").agg(F.collect_list("cell").alias("cells")).join(first, "set_key")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["set_key", "grams"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id") == F.col("of_doc"))
-    grams = texts.select("of_set", "text").mapInArrow(sets, "set_key long, grams binary")
-    blocks = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(o, "own").alias("i"), F.greatest(o, "own").alias("j")))
-    placed = (met.join(blocks, "pivot").withColumn("own", own).withColumn("cell", F.explode(others))
-              .select("set_key", "pivot", F.col("cell.i").alias("i"), F.col("cell.j").alias("j"), "own"))
+            for part in range(0, len(batch), 200):
+                some = batch.slice(part, 200)
+                found = [s.tobytes() for s in shingle_sets(some.column(1).to_pylist())]
+                rows = [(c["pivot"], c["i"], c["j"], c["own"], key, grams) for key, cells, grams in
+                        zip(some.column(0).to_pylist(), some.column(2).to_pylist(), found, strict=True) for c in cells]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, i, j, own, keys, blobs in runs(batches, 3):
-            key, block, found = np.array(keys), np.array(own), [np.frombuffer(b, np.uint64) for b in blobs]
-            key, once = np.unique(key, return_index=True)
-            block, found = block[once], [found[n] for n in once]
-            a, b = np.flatnonzero(block == i[0]), np.flatnonzero(block == j[0])
-            if len(a) and len(b):
-                links = similar_links(key[a], [found[n] for n in a], key[b], [found[n] for n in b])
-                if len(links):
-                    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
-
-    return (placed.join(grams, "set_key").select("pivot", "i", "j", "own", "set_key", "grams")
-            .repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j").mapInArrow(link, "a long, b long"))
+        for _, *sides in _sides(batches, np.uint64):
+            links = similar_links(*sides)
+            if len(links):
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    kinds, names = [pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.binary()], ["pivot", "i", "j", "own", "set_key", "grams"]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id") == F.col("of_doc"))
+    grams = texts.select("set_key", "text", "cells").mapInArrow(sets, "pivot long, i int, j int, own int, set_key long, grams binary")
+    return _by_cell(grams).mapInArrow(link, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
