@@ -121,19 +121,31 @@ def earlier_strings(surroundings: Iterator[pa.RecordBatch], length: int) -> Iter
              pa.array([flags[a : a + n].tobytes() for a, n in zip(cuts.tolist(), strings.tolist(), strict=True)], pa.binary())],
             ["doc_id", "first", "later"])
 
-    held, size = [], 0
-    for codes, docs, firsts, around in runs(surroundings):
-        if len(docs) > 1:
-            held += zip(codes, docs, firsts, around, strict=True)
-            size += sum(map(len, around))
+    def unmatched(alone: list[tuple[int, int]]) -> pa.RecordBatch:
+        docs, firsts = zip(*alone, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(firsts, pa.int32()), pa.array([b""] * len(docs), pa.binary())],
+                                          ["doc_id", "first", "later"])
+
+    held, size, alone = [], 0, []
+    for codes, *rows in runs(surroundings):
+        earliest: dict[bytes, tuple[int, int]] = {}
+        for doc, first, around in zip(*rows, strict=True):
+            earliest[around] = min((doc, first), earliest.get(around, (doc, first)))
+        if len(earliest) > 1:
+            held += ((codes[0], doc, first, around) for around, (doc, first) in earliest.items())
+            size += sum(map(len, earliest))
             if size > SORT_BYTES:
                 yield sort(held)
                 held, size = [], 0
         else:
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(firsts, pa.int32()), pa.array([b""], pa.binary())],
-                                             ["doc_id", "first", "later"])
+            alone += earliest.values()
+            if len(alone) > 50_000:
+                yield unmatched(alone)
+                alone = []
     if held:
         yield sort(held)
+    if alone:
+        yield unmatched(alone)
 
 
 def _removed(raw: np.ndarray, firsts: np.ndarray, later: dict[int, bytes], length: int) -> np.ndarray:
@@ -181,25 +193,28 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame,
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
+            found: dict[tuple[int, bytes], tuple[int, int]] = {}  # the earliest place of each kind
             for doc, text, firsts in zip(*batch.columns, strict=True):
                 raw = _raw(text.as_py())
                 code, first, counts = anchors(raw, length)
                 listed = np.isin(first, unpacked(firsts.as_py(), np.int32))
                 own = raw.tobytes()
-                out += ((c, doc.as_py(), a, own[a : a + n + length - 1]) for c, a, n in
-                        zip(code[listed].astype(np.int64).tolist(), first[listed].tolist(), counts[listed].tolist(), strict=True))
-                if len(out) > 20_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
-                    out = []
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
+                for c, a, n in zip(code[listed].astype(np.int64).tolist(), first[listed].tolist(), counts[listed].tolist(), strict=True):
+                    kind, place = (c, own[a : a + n + length - 1]), (doc.as_py(), a)
+                    found[kind] = min(place, found.get(kind, place))
+                if len(found) > 50_000:
+                    yield listed_kinds(found)
+                    found = {}
+            if found:
+                yield listed_kinds(found)
+
+    def listed_kinds(found: dict[tuple[int, bytes], tuple[int, int]]) -> pa.RecordBatch:
+        columns = zip(*((c, doc, at, around) for (c, around), (doc, at) in found.items()), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
     kinds, names = [pa.int64(), pa.int64(), pa.int32(), pa.binary()], ["code", "doc_id", "first", "around"]
-    kinds_of = (work.mapInArrow(surroundings, "code long, doc_id long, first int, around binary")
-                .groupBy("code", "around").agg(F.min(F.struct("doc_id", "first")).alias("at"))
-                .select("code", "at.doc_id", "at.first", "around"))
-    later = (kinds_of.repartition("code").sortWithinPartitions("code")
+    later = (work.mapInArrow(surroundings, "code long, doc_id long, first int, around binary")
+             .repartition("code").sortWithinPartitions("code")
              .mapInArrow(lambda b: earlier_strings(b, length), "doc_id long, first int, later binary")
              .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_list(F.struct("first", "later")).alias("later")))
 

@@ -78,6 +78,8 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, length: int, shallow: int
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         items = order[tied[a:b]].tolist()
         strings = [raw[s : s + length] for s in starts[items].tolist()]
+        if strings.count(strings[0]) == len(strings):
+            continue
         trie = BlindTrie(strings[0], items[0])
         for string, item in zip(strings[1:], items[1:], strict=True):
             trie.add(string, item)
