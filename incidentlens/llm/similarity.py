@@ -165,6 +165,11 @@ def similar_links(left_keys: np.ndarray, left: list[np.ndarray], right_keys: np.
     common = overlaps(left, right)
     union = np.add.outer(sizes, others) - common
     a, b = np.nonzero(fit & (out_of * common >= least * union) & (left_keys[:, None] != right_keys))
+    return _forest(left_keys[a], right_keys[b])
+
+
+def _forest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Few pairs with the same components as the given ones."""
     root: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -172,7 +177,7 @@ def similar_links(left_keys: np.ndarray, left: list[np.ndarray], right_keys: np.
             root[x] = x = root[root[x]]
         return x
 
-    for x, y in zip(left_keys[a].tolist(), right_keys[b].tolist(), strict=True):
+    for x, y in zip(left.tolist(), right.tolist(), strict=True):
         low, high = sorted((top(x), top(y)))
         root[high] = low
     return np.array([(x, top(x)) for x in root if top(x) != x], np.int64).reshape(-1, 2)
@@ -192,30 +197,33 @@ def _by_cell(rows: DataFrame) -> DataFrame:
     return rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
 
 
-def _sides(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray, list[np.ndarray]]]:
-    """Of each cell the pivot, and the keys and sets of its two blocks."""
-    for pivot, i, j, own, keys, blobs in runs(batches, 3):
+def _sides(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, list[np.ndarray]]]:
+    """Of each cell the keys and sets of its two blocks."""
+    for _, i, j, own, keys, blobs in runs(batches, 3):
         key, once = np.unique(np.array(keys), return_index=True)
         block = np.array(own)[once]
         a, b = np.flatnonzero(block == i[0]), np.flatnonzero(block == j[0])
         if len(a) and len(b) and len(key) > 1:
             found = [np.frombuffer(blobs[n], kind) for n in once]
-            yield pivot[0], key[a], [found[n] for n in a], key[b], [found[n] for n in b]
+            yield key[a], [found[n] for n in a], key[b], [found[n] for n in b]
 
 
 def close_sets(met: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of ``met`` whose set has a sketch like that of another set of the group."""
+    """set_key and pivot: the sets with like sketches, in groups that any chain of likeness stays within.
+
+    So each whole set is later sent to one group alone, however many it met.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pivot, left_keys, left, right_keys, right in _sides(batches, np.uint32):
+        for left_keys, left, right_keys, right in _sides(batches, np.uint32):
             least = SKETCH_SHARE * np.minimum.outer([len(s) for s in left], [len(s) for s in right])
             a, b = np.nonzero((overlaps(left, right) >= least) & (left_keys[:, None] != right_keys))
             if len(a):
-                keys = np.unique(np.concatenate([left_keys[a], right_keys[b]]))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), pivot))], ["set_key", "pivot"])
+                links = _forest(left_keys[a], right_keys[b])
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
     sketches = members.groupBy(F.col("set_key")).agg(F.first("sketch").alias("sketch"))
     placed = _cells(met).join(sketches, "set_key").select("cell.*", "set_key", "sketch")
-    return _by_cell(placed).mapInArrow(compare, "set_key long, pivot long").distinct()
+    return connected(_by_cell(placed).mapInArrow(compare, "a long, b long")).select(F.col("node").alias("set_key"), F.col("component").alias("pivot"))
 
 
 def set_links(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -224,7 +232,7 @@ def set_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     Whole sets are needed only for those with a like sketch in their group; they
     are made anew from the text of one document per set.
     """
-    close = stored(close_sets(stored(meeting_sets(docs), "meeting-sets"), members), "close-sets")
+    close = close_sets(stored(meeting_sets(docs), "meeting-sets"), members)
     first = members.groupBy("set_key").agg(F.min("doc_id").alias("of_doc"))
     wanted = _cells(close).groupBy("set_key").agg(F.collect_list("cell").alias("cells")).join(first, "set_key")
 
@@ -238,7 +246,7 @@ def set_links(docs: DataFrame, members: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, *sides in _sides(batches, np.uint64):
+        for sides in _sides(batches, np.uint64):
             links = similar_links(*sides)
             if len(links):
                 yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
