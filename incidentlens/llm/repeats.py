@@ -188,7 +188,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame,
     originals = facts.groupBy("text_hash", "text_key").agg(F.min("doc_id").alias("first_doc"))
     listed = repeated_anchors(texts, length)
     wanted = originals.join(listed, "text_key").select(F.col("first_doc").alias("of_doc"), F.col("text_key").alias("of_key"), "firsts")
-    work = stored(texts.join(wanted, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_key")))
+    # Not written as an equality: the texts would be dealt by both keys, and once more to drop repeated rows.
+    work = stored(texts.join(wanted, F.col("doc_id") == F.col("of_doc")).where(F.xxhash64("text").between(F.col("of_key"), F.col("of_key")))
                   .select("doc_id", "text", "firsts").dropDuplicates(["doc_id"]), "repeating-texts")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
