@@ -171,7 +171,7 @@ def duplicate_report(typed: DataFrame) -> DataFrame:
 
 def raw_offense_dates(store: DataFrame) -> DataFrame:
     """Store key and raw offense-date text, for rows where the text is present and not null."""
-    raw = field_value(F.col("record"), "offense_date")
+    raw = F.col("record")["offense_date"]
     return store.select("report_number", raw.alias("raw_text")).where(F.col("raw_text").isNotNull())
 
 

@@ -30,7 +30,9 @@ from incidentlens.sources import csv as csv_sink
 from incidentlens.sources import feed as feed_source
 from incidentlens.sources import jdbc, zones as zone_store
 from incidentlens.sources.store import store_view, write_version
-from incidentlens.sources.tables import read_feed, read_store, read_zones
+from incidentlens.sources.tables import (
+    FEED_TABLE, one_path_pattern, read_feed, read_store, read_zones, table_path,
+)
 from incidentlens.streaming import ingest as streaming
 
 # The date the landed snapshot is replayed at by default.
@@ -156,8 +158,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store kept merged by the landing stream, after it has caught up."""
     work = new_work_dir(spark, "stream")
     return streaming.run_until_caught_up(
-        spark, data_dir, f"{work}/store", f"{work}/checkpoint",
-        base_store=read_store(spark, data_dir), file_glob="feed_records.parquet",
+        spark, one_path_pattern(table_path(data_dir, FEED_TABLE)), f"{work}/store", f"{work}/checkpoint",
+        base_store=read_store(spark, data_dir),
     )
 
 

@@ -25,12 +25,15 @@ JSON_SPACE = " \t\r\n"
 def parsed_body(body: Column) -> Column:
     """The body as a field map, or null unless it is one complete JSON object.
 
-    ``from_json`` stops after the first value, so a body with text after the
-    closing brace would otherwise pass; the brace check rejects it.
+    ``from_json`` stops after the first value, so the body is parsed as the only
+    element of an array: text after the object breaks the array, and a second
+    object makes it longer.
     """
     trimmed = F.btrim(body, F.lit(JSON_SPACE))
     whole = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    return F.when(whole, F.from_json(body, RECORD_TYPE))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    records = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{RECORD_TYPE}>", strict)
+    return F.when(whole, F.get(F.filter(F.array(records), lambda r: F.size(r) == 1), F.lit(0))[0])
 
 
 def _in_range(page_day: Column, start, end) -> Column:

@@ -13,6 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def one_path_pattern(path: str) -> str:
+    """A pattern that only ``path`` matches: a stream reads a table's folder as it is, but a single file only by pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -119,3 +119,11 @@ def test_feed_scan_and_skipped_cover_every_seq(spark, tiny_dir):
     bodies = {r.seq: r.body for r in feed.collect()}
     for seq in scanned:
         assert isinstance(json.loads(bodies[seq]), dict)
+
+
+def test_only_one_strict_json_object_is_a_record(spark):
+    # Bodies made up for the test.
+    bodies = ['{"a": "1"}', ' {"a": null} ', '{"a": "1"} {"b": "2"}', '{"a": "1"}, {"b": "2"}', '{"a": "1"} x}', "{'a': '1'}", '{"a": NaN}', "{}", None]
+    df = spark.createDataFrame([(n, b) for n, b in enumerate(bodies)], "n int, body string")
+    found = {r.n: r.record for r in df.select("n", feed_source.parsed_body(df.body).alias("record")).collect()}
+    assert [found[n] for n in range(len(bodies))] == [{"a": "1"}, {"a": None}, None, None, None, None, None, {}, None]
