@@ -25,7 +25,7 @@ from incidentlens.operators import cleaning, dashboard, delays, ingest, profile,
 from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report, merge_records
 from incidentlens.plans import enrichment as enrichment_plan
 from incidentlens.plans import ingestion as ingestion_plan
-from incidentlens.session import new_work_dir
+from incidentlens.session import new_work_dir, stored
 from incidentlens.sources import csv as csv_sink
 from incidentlens.sources import feed as feed_source
 from incidentlens.sources import jdbc, zones as zone_store
@@ -139,7 +139,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, today: dt.date = AS_O
     run = ingestion_plan.incremental_ingest(
         read_store(spark, data_dir), read_feed(spark, data_dir), new_work_dir(spark, "store"), today, lookback_days,
     )
-    return run.store
+    return store_view(run.store)
 
 
 def incremental_ingest_lookback(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
@@ -151,7 +151,7 @@ def incremental_ingest_lookback(spark: SparkSession, data_dir: str, today: dt.da
 def initial_backfill(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
     """The store after a first run into an empty store."""
     run = ingestion_plan.initial_backfill(read_feed(spark, data_dir), new_work_dir(spark, "store"), today)
-    return run.store
+    return store_view(run.store)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,17 +411,14 @@ def joined_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_clean(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_DB_URL,
                   table: str = "clean_incidents", jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
     """The clean table published to a SQL database and read back."""
-    jdbc.publish_table(_clean(spark, data_dir), jdbc_url, table, driver=jdbc_driver)
+    jdbc.publish_table(stored(_clean(spark, data_dir), "clean"), jdbc_url, table, driver=jdbc_driver)
     return ingestion_plan.conform_clean(jdbc.read_published(spark, jdbc_url, table, driver=jdbc_driver))
 
 
 def publish_joined(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_DB_URL,
                    table: str = "joined_incidents", jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
     """The joined table published to a SQL database with WKT points and read back."""
-    jdbc.publish_table(csv_sink.with_wkt_geometry(_joined(spark, data_dir)), jdbc_url, table, driver=jdbc_driver)
-    back = jdbc.read_published(spark, jdbc_url, table, driver=jdbc_driver)
-    types = {f.split(" ")[0]: f.split(" ")[1] for f in csv_sink.JOINED_CSV_SCHEMA.split(", ")}
-    return back.select(*[back[c].cast(t).alias(c) for c, t in types.items()])
+    return enrichment_plan.publish_joined(stored(_joined(spark, data_dir), "joined"), jdbc_url, table, jdbc_driver).rows
 
 
 # The two daily jobs ------------------------------------------------------------------

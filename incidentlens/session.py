@@ -17,11 +17,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Without ``shuffle_partitions`` a local session gets 8 and a cluster keeps its own setting.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
     builder = SparkSession.builder.master(master).appName("incidentlens")
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
-                       "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+                       **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -58,6 +65,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then start from files that survive a lost executor, and a
     costly frame that is used twice is computed once.
     """
-    path = new_work_dir(df.sparkSession, purpose)
+    return written(df, new_work_dir(df.sparkSession, purpose))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Writes a frame to the new folder ``path`` and reads it back."""
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

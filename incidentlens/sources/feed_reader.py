@@ -12,15 +12,18 @@ records within a run.
 Rows have the landed-feed layout (``seq``, ``fetched_at``, ``page_day``,
 ``page_offset``, ``body``). ``seq`` is made from the run, the day and the
 record's place in that day, so later runs land higher values and a retried
-task reproduces the same values:
+task reproduces the same values. A run has 10**9 values, which its days share
+equally:
 
-    seq = run_id * 10**9 + day_index * 10**6 + position_in_day
+    seq = run_id * 10**9 + day_index * (10**9 // days) + position_in_day
 
-which holds up to 1,000 days per run and 1,000,000 records per day.
+A day with more records than its share stops the run with an error; fetch
+fewer days at once then.
 
 A ``file:`` URL reads saved pages instead of making requests: the page at
 ``offset`` of ``day`` is the JSON array in ``<folder>/<day>/<offset>.json``,
-and a missing file is an empty page. This replays a saved fetch without the
+and a missing file is an empty page. Every worker must reach the folder; a
+missing folder is an error. This replays a saved fetch without the
 network.
 
 Parallel days multiply the request rate against the feed; ``max_parallel_days``
@@ -49,14 +52,14 @@ PAGE_SIZE = 1000
 REQUEST_TIMEOUT = 30
 PAGE_PAUSE = 1.0
 
-DAYS_PER_RUN = 1000
-RECORDS_PER_DAY = 1_000_000
+RECORDS_PER_RUN = 10**9
 
 
 class DayPartition(InputPartition):
-    def __init__(self, day: str, index: int):
+    def __init__(self, day: str, first: int, most: int):
         self.day = day
-        self.index = index
+        self.first = first
+        self.most = most
 
 
 def _days(start: str, end: str) -> list[str]:
@@ -72,6 +75,8 @@ def _fetch_http(url: str, params: dict, timeout: float) -> list:
 
 def _fetch_saved(url: str, day: str, offset: int) -> list:
     folder = urllib.parse.urlparse(url).path
+    if not os.path.isdir(folder):
+        raise FileNotFoundError(f"no folder of saved pages at {folder}")
     path = os.path.join(folder, day, f"{offset}.json")
     if not os.path.exists(path):
         return []
@@ -93,9 +98,8 @@ class FeedReader(DataSourceReader):
 
     def partitions(self):
         days = _days(self.start, self.end) if self.start <= self.end else []
-        if len(days) > DAYS_PER_RUN:
-            raise ValueError(f"a run covers at most {DAYS_PER_RUN} days, not {len(days)}")
-        return [DayPartition(day, i) for i, day in enumerate(days)]
+        share = RECORDS_PER_RUN // max(1, len(days))
+        return [DayPartition(day, self.run_id * RECORDS_PER_RUN + i * share, share) for i, day in enumerate(days)]
 
     def _page(self, day: str, offset: int) -> list:
         if self.url.startswith("file:"):
@@ -114,7 +118,6 @@ class FeedReader(DataSourceReader):
             # An empty day range: Spark still runs one task without a partition.
             return
         day = dt.date.fromisoformat(partition.day)
-        base = self.run_id * 10**9 + partition.index * RECORDS_PER_DAY
         offset = 0
         while True:
             page = self._page(partition.day, offset)
@@ -123,9 +126,9 @@ class FeedReader(DataSourceReader):
             fetched = dt.datetime.now(dt.timezone.utc)
             for i, record in enumerate(page):
                 position = offset + i
-                if position >= RECORDS_PER_DAY:
-                    raise ValueError(f"day {partition.day} has more than {RECORDS_PER_DAY} records")
-                yield (base + position, fetched, day, offset, json.dumps(record, ensure_ascii=False))
+                if position >= partition.most:
+                    raise ValueError(f"day {partition.day} has more than {partition.most} records; fetch fewer days at once")
+                yield (partition.first + position, fetched, day, offset, json.dumps(record, ensure_ascii=False))
             offset += self.page_size
             if self.pause > 0 and not self.url.startswith("file:"):
                 time.sleep(self.pause)
