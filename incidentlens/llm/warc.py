@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.llm.sampling import sampled_by_key
 from incidentlens.session import new_work_dir, stored
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -33,9 +34,8 @@ def page_dictionary(pages: DataFrame, samples: int = 400, most_chars: int = 50_0
     Too few or too uniform records give an empty dictionary, and records are
     then compressed without one.
     """
-    rows = (pages.where(F.length("html") <= most_chars)
-            .select(F.col("page_id").alias("__page"), F.encode("html", "utf-8").alias("__raw"))
-            .orderBy(F.xxhash64("__page"), "__page").limit(samples).collect())
+    records = pages.select(F.col("page_id").alias("__page"), F.encode("html", "utf-8").alias("__raw"), F.length("html").alias("__chars"))
+    rows = sampled_by_key(records, "__page", samples, F.col("__chars") <= most_chars).collect()
     try:
         return zstandard.train_dictionary(size, [_record(r["__page"], None, "response", None, "", bytes(r["__raw"])) for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
