@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.llm.components import connected
 from incidentlens.llm.exchange import bucket_count, by_bucket, packed, packed_schema, runs, unpacked
+from incidentlens.llm.sampling import sampled_by_key
 from incidentlens.llm.words import word_blocks
 from incidentlens.session import stored
 
@@ -74,7 +75,8 @@ def common_columns(docs: DataFrame, sample_docs: int = 2000, share: float = 0.00
     They go last in the order of columns, which keeps the groups that meet in a
     column small. Links are the same without them.
     """
-    rows = docs.where(F.length("text") < 20_000).select(F.col("text").alias("__text"), F.xxhash64("doc_id").alias("__key")).orderBy("__key", "__text").limit(sample_docs).collect()
+    texts = docs.select(F.col("doc_id").alias("__doc"), F.col("text").alias("__text"))
+    rows = sampled_by_key(texts, "__doc", sample_docs, F.length("__text") < 20_000).collect()
     sets = list(shingle_sets([r["__text"] for r in rows]))
     if not sets:
         return np.zeros(0, np.uint64)
