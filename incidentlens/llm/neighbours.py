@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidentlens.llm.sampling import sampled_by_key
 from incidentlens.session import stored
 
 BLOCK_ROWS = 4096
@@ -149,7 +150,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     asked = usable(queries).where(F.size("embedding") == lengths[0]["n"]).dropDuplicates()
     same = Window.partitionBy("embedding").orderBy("vec_id")
     points = fine.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy").dropDuplicates()
-    sample = fine.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
+    sample = sampled_by_key(fine, "vec_id", sample_rows, F.lit(True)).toPandas()
     tree = grow_tree(np.unique(np.stack(sample["embedding"].to_numpy()), axis=0))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
