@@ -356,3 +356,17 @@ def choropleth_classes(filled: DataFrame, classes: int = 6) -> DataFrame:
     k = F.floor((F.col("incident_count") - lo) * F.lit(classes) / (hi - lo)) + 1
     klass = F.when(hi == lo, F.lit(1)).otherwise(F.least(k, F.lit(classes)))
     return filled.select("zone_id", "zone_name", "incident_count", klass.cast("int").alias("class"))
+
+
+def zone_moves(points: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Points per pair of a zone of the ``old`` and a zone of the ``new`` map that contain them.
+
+    A point in no zone of a map has one null zone there, so every point counts at least once.
+    """
+    on_old = zone_join(points.select("longitude", "latitude"), old).select(
+        "longitude", "latitude", F.col("zone_id").alias("old_zone_id"), F.col("zone_name").alias("old_zone_name"),
+    )
+    pairs = zone_join(on_old, new).withColumnsRenamed({"zone_id": "new_zone_id", "zone_name": "new_zone_name"})
+    return pairs.groupBy("old_zone_id", "new_zone_id", "old_zone_name", "new_zone_name").agg(
+        F.count("*").cast("bigint").alias("incident_count"),
+    )

@@ -16,28 +16,37 @@ to publish to a real database.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.functions.geometry import point_to_wkt
-from incidentlens.operators import cleaning, dashboard, delays, ingest, profile, spatial
+from incidentlens.functions.geometry import geojson_coordinates, point_to_wkt
+from incidentlens.operators import changes, cleaning, dashboard, delays, ingest, profile, spatial
 from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report, merge_records
 from incidentlens.plans import enrichment as enrichment_plan
 from incidentlens.plans import ingestion as ingestion_plan
+from incidentlens.plans import reports
 from incidentlens.session import new_work_dir, stored
 from incidentlens.sources import csv as csv_sink
 from incidentlens.sources import feed as feed_source
 from incidentlens.sources import jdbc, zones as zone_store
 from incidentlens.sources.store import store_view, write_version
 from incidentlens.sources.tables import (
-    FEED_TABLE, one_path_pattern, read_feed, read_store, read_zones, table_path,
+    FEED_TABLE, PAGES_TABLE, ZONE_FILES_TABLE, one_path_pattern, read_feed, read_store, read_table, read_zones, table_path,
 )
 from incidentlens.streaming import ingest as streaming
+from incidentlens.streaming import zone_counts as zone_counts_stream
 
 # The date the landed snapshot is replayed at by default.
 AS_OF_DATE = dt.date(2026, 1, 31)
 
+# Dates on which the successive runs replay it.
+RUN_DATES = (dt.date(2025, 11, 5), dt.date(2025, 11, 6), dt.date(2025, 12, 1), AS_OF_DATE)
+
+# The dashboard selection refreshed by default.
+TWO_PRECINCTS = dashboard.FacetSelection(precinct=["NORTH", "WEST"])
+
 # Lookback window of the lookback variant of the incremental ingest, in days.
 LOOKBACK_DAYS = 30
 
@@ -163,6 +172,36 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def successive_ingests(spark: SparkSession, data_dir: str, run_dates: Sequence[dt.date] = RUN_DATES) -> DataFrame:
+    """The store after incremental runs on several dates, each over what had landed by then."""
+    runs = ingestion_plan.successive_ingests(
+        read_store(spark, data_dir), read_feed(spark, data_dir), new_work_dir(spark, "store"), run_dates)
+    return store_view(runs[-1].store)
+
+
+def paged_ingest(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    """Each report number with its record after a run over saved answers of the paged feed."""
+    pages = read_table(spark, data_dir, PAGES_TABLE)
+    run = ingestion_plan.paged_ingest(read_store(spark, data_dir), pages, new_work_dir(spark, "store"), today)
+    return run.store.select("report_number", "record")
+
+
+def clean_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows that merging the landed feed adds, changes or removes."""
+    updates = stored(feed_source.feed_records(read_feed(spark, data_dir)), "updates")
+    before, after = changes.touched_records(read_store(spark, data_dir), updates)
+    return changes.row_changes(*(cleaning.clean_incidents(cleaning.typed_incidents(rows)) for rows in (before, after)))
+
+
+def live_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean incidents per zone and crime-against category, kept by the landing stream, after it has caught up."""
+    work = new_work_dir(spark, "zone-counts")
+    return zone_counts_stream.run_until_caught_up(
+        spark, one_path_pattern(table_path(data_dir, FEED_TABLE)), read_store(spark, data_dir), _geometry(spark, data_dir),
+        f"{work}/store", f"{work}/counts", f"{work}/checkpoint",
+    )
+
+
 # Typing, cleaning and quality ------------------------------------------------------
 
 def typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +308,25 @@ def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.choropleth_classes(zone_totals_filled(spark, data_dir))
 
 
+def _new_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = zone_store.geojson_zones(read_table(spark, data_dir, ZONE_FILES_TABLE))
+    spatial.require_zones(zones)
+    return zones
+
+
+def zone_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones of every GeoJSON zone file, geometries as uniform multipolygons."""
+    coordinates = geojson_coordinates(F.col("geometry_type"), F.col("geometry"))
+    return _new_zones(spark, data_dir).withColumn("coordinates", coordinates).drop("geometry")
+
+
+def rezoning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean incidents per pair of a current zone and a zone of the newest zone file."""
+    zones = _new_zones(spark, data_dir)
+    newest = zones.where(F.col("file_id") == zones.agg(F.max("file_id")).first()[0])
+    return spatial.zone_moves(_clean(spark, data_dir), _geometry(spark, data_dir), spatial.zone_geometry(newest))
+
+
 # Dashboard ------------------------------------------------------------------------
 
 def faceted_total(spark: SparkSession, data_dir: str,
@@ -390,6 +448,13 @@ def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_quantiles_approx(_recent(spark, data_dir))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str,
+                      selection: dashboard.FacetSelection = TWO_PRECINCTS) -> DataFrame:
+    """Every count of the dashboard for one selection; its other tables are written beside them."""
+    return reports.refresh_dashboard(stored(_joined(spark, data_dir), "joined"), read_zones(spark, data_dir),
+                                     new_work_dir(spark, "dashboard"), selection)
+
+
 # Exports and published tables ---------------------------------------------------------
 
 def export_filtered(spark: SparkSession, data_dir: str,
@@ -447,3 +512,12 @@ def enrichment_job(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DA
         jdbc_url=jdbc_url, jdbc_driver=jdbc_driver,
     )
     return result.joined
+
+
+def daily_run_report(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
+                     jdbc_url: str = EMBEDDED_DB_URL, jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
+    """Every figure that a run of both daily jobs reports."""
+    ingestion = _run_ingestion_job(spark, data_dir, today, jdbc_url, jdbc_driver)
+    work, zones = new_work_dir(spark, "enrichment"), read_zones(spark, data_dir)
+    enrichment = enrichment_plan.enrichment_job(ingestion.clean, zones, work, jdbc_url=jdbc_url, jdbc_driver=jdbc_driver)
+    return reports.daily_run_report(ingestion, enrichment, zones, f"{work}/report")

@@ -173,5 +173,5 @@ def read_feed_days(spark: SparkSession, url: str, start: dt.date, end: dt.date,
 
 def land_feed(fetched: DataFrame, path: str) -> DataFrame:
     """Writes fetched pages once as Parquet and returns the landed copy, so no action fetches twice."""
-    fetched.write.mode("overwrite").parquet(path)
+    fetched.write.parquet(path)
     return fetched.sparkSession.read.parquet(path)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLE = "feed_records"
 STORE_TABLE = "incident_store"
 ZONES_TABLE = "zones"
+PAGES_TABLE = "feed_pages"
+ZONE_FILES_TABLE = "zone_files"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -2,18 +2,14 @@
 
 The stream has no cursor, watermark or lateness limit: every landed record is
 merged, however late it arrives, because the merge is keyed and idempotent.
-Progress lives in two places that agree by construction:
-
-* the streaming checkpoint records which landed files each batch read, so a
-  restart processes only files that arrived since;
-* batch ``b`` writes store version ``b + 1``. A batch that is re-run after a
-  failure finds its version complete and does nothing, so a batch never
-  takes effect twice.
+The streaming checkpoint records which landed files each batch read, so a
+restart processes only files that arrived since. A batch that is run again
+after a failure merges records the store already has, which changes nothing.
 
 Each batch reads the latest finished version (the starting store while there
 is none, so the starting store is never copied), merges the batch's mergeable
 records into it and writes the next version; unparseable and keyless records
-are skipped. A restart must pass the same starting store.
+are skipped. The store may already have versions of other runs or streams.
 """
 
 from __future__ import annotations
@@ -23,30 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from incidentlens.operators.upsert import merge_records
 from incidentlens.sources.feed import feed_records
-from incidentlens.sources.store import (
-    empty_store, is_complete, latest_version, read_latest, store_view, version_path, write_version,
-)
+from incidentlens.sources.store import current_store, empty_store, store_view, write_version
 
 FEED_SCHEMA = "seq bigint, fetched_at timestamp, page_day date, page_offset int, body string"
 
 
-def ensure_base_version(spark: SparkSession, store_root: str, base: DataFrame | None) -> None:
-    """Writes the starting store as version 0 unless the store already has versions."""
-    if latest_version(spark, store_root) is None:
-        write_version(base if base is not None else empty_store(spark), store_root, 0)
-
-
-def merge_batch(batch: DataFrame, batch_id: int, store_root: str, base_store: DataFrame | None = None) -> None:
-    """Merges one batch of landed rows into the store as version ``batch_id + 1``."""
-    spark = batch.sparkSession
-    number = batch_id + 1
-    if is_complete(spark, version_path(store_root, number)):
-        return
-    current = read_latest(spark, store_root)
-    if current is None:
-        current = base_store if base_store is not None else empty_store(spark)
-    merged = merge_records(current, feed_records(batch))
-    write_version(merged, store_root, number)
+def merge_batch(batch: DataFrame, store_root: str, base_store: DataFrame | None = None) -> None:
+    """Merges one batch of landed rows into the latest version of the store and writes the next one."""
+    current = current_store(base_store if base_store is not None else empty_store(batch.sparkSession), store_root)
+    write_version(merge_records(current, feed_records(batch)), store_root)
 
 
 def landing_stream(spark: SparkSession, landing_path: str, file_glob: str | None = None,
@@ -67,7 +48,7 @@ def stream_ingest(spark: SparkSession, landing_path: str, store_root: str, check
     writer = (
         landing_stream(spark, landing_path, file_glob, max_files_per_trigger)
         .writeStream
-        .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, store_root, base_store))
+        .foreachBatch(lambda df, _: merge_batch(df, store_root, base_store))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -83,7 +64,4 @@ def run_until_caught_up(spark: SparkSession, landing_path: str, store_root: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    latest = read_latest(spark, store_root)
-    if latest is None:
-        return store_view(base_store if base_store is not None else empty_store(spark))
-    return store_view(latest)
+    return store_view(current_store(base_store if base_store is not None else empty_store(spark), store_root))
