@@ -1,111 +1,96 @@
 """Scores texts with a Katz backoff model of word pairs.
 
-Words that make up at least ``COMMON_SHARE`` of the training tokens are common;
-there are at most ``1 / COMMON_SHARE`` of them at any corpus size, so tables by
-common word can be sent to every task. All other words form one class in the
-pairs, and share that class's probability by their own counts. Pair counts and
-rare words grow with the corpus: they stay in tables partitioned by hash, and
-the tokens to be scored travel to them.
+Every word has pairs of its own, however rare it is; words are told apart by
+64-bit hashes. The pairs lie in the cells of a square: the first word's hash
+gives the row and the second word's the column. What is known of a word alone
+goes to its row or column, so that a cell holds all that its pairs need. Tables
+and tokens travel to the cells, and no table has to fit into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm.exchange import by_bucket, packed, packed_schema, runs, unpacked
-from incidentlens.llm.words import word_blocks
+from incidentlens.llm.exchange import bucket_count, by_bucket, packed, packed_schema, runs, unpacked
+from incidentlens.llm.words import WordBlock, word_blocks
 from incidentlens.session import stored
 
-COMMON_SHARE = 1e-6
 TASK_CHARS = 12_000_000
-END, RARE = 0, 1  # the end of a text also stands before its first word
-RARE_KEYS = 1 << 62
 DISCOUNTED = 5
+NO_ID = -(1 << 63)  # stands for a null doc_id between tasks
+PAIRS, WORDS, CONTEXTS, TOKENS = range(4)  # what a row that travels to a cell holds
+
+
+def _tokens(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the block's words, and by token its number among them, the number before it and its text.
+
+    The last hash is that of the end of a text, which also stands before the first word.
+    """
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*block.vocabulary, b""]), np.uint64, len(block.vocabulary) + 1)
+    text = np.repeat(np.arange(len(block.lengths)), block.lengths + 1)
+    token = np.full(len(text), len(block.vocabulary), np.int64)
+    token[np.append(text[1:] == text[:-1], False)] = block.ids
+    return hashes, np.append(len(block.vocabulary), token[:-1]), token, text
+
+
+def _joint(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * np.uint64(0x9E3779B97F4A7C15) + second
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The value of each asked key, 0 without one; ``keys`` are sorted."""
+    if not len(keys):
+        return np.zeros(len(asked), values.dtype)
+    near = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[near] == asked, values[near], 0)
 
 
 @dataclass
-class Vocabulary:
-    """Common words by number, training counts by number, and what the rare words add up to."""
+class Square:
+    """``side`` rows and columns of cells. A word's own bucket has the word's row and column as its remainder."""
 
-    numbers: dict[bytes, int]
-    counts: np.ndarray
-    tokens: int
-    types: int
-    rare_types: int
+    side: int
 
-    @property
-    def unigram(self) -> np.ndarray:
-        """Add-one probabilities of the common words, the end and the rare class."""
-        return (self.counts + 1) / (self.tokens + len(self.counts))
+    @classmethod
+    def of(cls, spark: SparkSession) -> Square:
+        return cls(isqrt(bucket_count(spark) - 1) + 1)
 
+    def cell(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        side = np.uint64(self.side)
+        return (first % side * side + second % side).astype(np.min_scalar_type(self.side**2))
 
-def train_vocabulary(training: DataFrame, share: float = COMMON_SHARE) -> Vocabulary:
-    buckets = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def bucket(self, word: np.ndarray) -> np.ndarray:
+        return (word % np.uint64(self.side**2)).astype(np.min_scalar_type(self.side**2))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in word_blocks(batch.column(0).to_pylist(), chars=TASK_CHARS):
-                if not len(block.ids):
-                    continue
-                found = np.bincount(block.ids, minlength=len(block.vocabulary)).astype(np.int64)
-                place = np.fromiter(map(xxhash.xxh3_64_intdigest, block.vocabulary), np.uint64, len(found)) % np.uint64(buckets)
-                order = np.argsort(place, kind="stable")
-                cuts = np.searchsorted(place[order], np.arange(buckets + 1))
-                for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    if b > a:
-                        yield pa.RecordBatch.from_pydict({
-                            "bucket": pa.array([n], pa.int32()), "words": [b" ".join([block.vocabulary[w] for w in order[a:b].tolist()])],
-                            "counts": [found[order[a:b]].tobytes()]})
+    def along_rows(self, words: DataFrame) -> DataFrame:
+        return self._copied(words, lambda own, other: own * self.side + other)
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, words, counts in runs(batches):
-            sums: dict[bytes, int] = {}
-            for some, own in zip(words, counts, strict=True):
-                for word, n in zip(some.split(b" "), np.frombuffer(own, np.int64).tolist(), strict=True):
-                    sums[word] = sums.get(word, 0) + n
-            common = [(w, n) for w, n in sums.items() if n >= least]
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array([None, *(w for w, _ in common)], pa.binary()), "count": pa.array([sum(sums.values()), *(n for _, n in common)], pa.int64()),
-                "types": pa.array([len(sums)] + [1] * len(common), pa.int64())})
-
-    sizes = training.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))).alias("words")).first()
-    texts, least = sizes["texts"], max(2, share * (sizes["texts"] + (sizes["words"] or 0)))
-    rows = (by_bucket(training.select("text").mapInArrow(count, packed_schema(["words", "counts"])))
-            .mapInArrow(total, "word binary, count long, types long"))
-    rows = stored(rows, "vocabulary")
-    whole = rows.where("word is null").agg(F.sum("count").alias("n"), F.sum("types").alias("v")).first()
-    common = sorted((bytes(r["word"]), r["count"]) for r in rows.where("word is not null").collect())
-    words, types = whole["n"] or 0, whole["v"] or 0
-    counts = np.array([texts, words - sum(n for _, n in common), *(n for _, n in common)], np.int64)
-    return Vocabulary({w: n for n, (w, _) in enumerate(common, 2)}, counts, words + texts, types + (texts > 0), types - len(common))
-
-
-def _numbered(vocabulary: Vocabulary, block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's number with the ends put in, the number before it, and its text."""
-    known = np.fromiter((vocabulary.numbers.get(w, RARE) for w in block.vocabulary), np.int64, len(block.vocabulary))
-    text = np.repeat(np.arange(len(block.lengths)), block.lengths + 1)
-    token = np.full(len(text), END, np.int64)
-    last = np.append(text[1:] != text[:-1], True) if len(text) else np.zeros(0, bool)
-    token[~last] = known[block.ids]
-    return token, np.append(END, token[:-1]), text
+    def along_columns(self, words: DataFrame) -> DataFrame:
+        return self._copied(words, lambda own, other: other * self.side + own)
+
+    def _copied(self, words: DataFrame, cell) -> DataFrame:
+        own = F.col("bucket") % self.side
+        return words.withColumn("bucket", F.explode(F.transform(F.sequence(F.lit(0), F.lit(self.side - 1)), lambda n: cell(own, n))))
 
 
 @dataclass
 class Katz:
-    """``pairs`` holds the counts, packed by context; the arrays have an entry per common word."""
+    """``pairs`` has the counts of pairs by cell; ``words`` and ``contexts`` what is known of each word, by its bucket."""
 
-    vocabulary: Vocabulary
+    tokens: int
+    slots: int  # what add-one counts are divided by
     discount: np.ndarray  # by count up to DISCOUNTED; 1 above
-    total: np.ndarray  # what discounted counts are divided by
-    backoff: np.ndarray
-    pairs: DataFrame
+    pairs: DataFrame  # first, second, count
+    words: DataFrame  # word, count
+    contexts: DataFrame  # word, total (what discounted counts are divided by) and backoff weight, both as log10
 
 
 def good_turing(of_counts: np.ndarray) -> np.ndarray:
@@ -123,146 +108,161 @@ def good_turing(of_counts: np.ndarray) -> np.ndarray:
     return ratio
 
 
-def train_katz(training: DataFrame, share: float = COMMON_SHARE) -> Katz:
-    """Counts word pairs, discounts them, and gives each context the backoff weight that makes its probabilities sum to 1."""
-    vocabulary = train_vocabulary(training, share)
-    spark = training.sparkSession
-    shared, width = spark.sparkContext.broadcast(vocabulary), len(vocabulary.counts)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    unigram = vocabulary.unigram
+def _discounted(count: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return count * discount[np.where(count > DISCOUNTED, 0, count)]
+
+
+def _to_cells(table: DataFrame, kind: int, columns: list[str | None]) -> DataFrame:
+    """Rows of one layout for all that travels to the cells."""
+    return table.select("bucket", F.lit(kind).alias("kind"), *[(F.col(c) if c else F.lit(None).cast("binary")).alias(f"c{n}") for n, c in enumerate(columns)])
+
+
+def _arrived(kinds: list[int], columns: list[list[bytes]], kind: int, types: list[type]) -> list[np.ndarray]:
+    """A cell's columns of one kind."""
+    rows = [n for n, k in enumerate(kinds) if k == kind]
+    return [unpacked([column[n] for n in rows], t) for column, t in zip(columns, types, strict=False)]
+
+
+def _sorted(key: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(key)
+    return [key[order], *(v[order] for v in values)]
+
+
+def count_pairs(training: DataFrame) -> DataFrame:
+    """first, second and count of all word pairs, one row per cell, sorted by the joint hash."""
+    square = Square.of(training.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(0).to_pylist(), chars=TASK_CHARS):
-                token, before, _ = _numbered(shared.value, block)
-                pair, found = np.unique((before * width + token)[before != RARE], return_counts=True)
-                if len(pair):
-                    yield packed((pair // width % buckets).astype(np.int32), {"pair": pair, "count": found.astype(np.int32)})
+                hashes, before, token, _ = _tokens(block)
+                pair, found = np.unique(before * len(hashes) + token, return_counts=True)
+                first, second = hashes[pair // len(hashes)], hashes[pair % len(hashes)]
+                yield packed(square.cell(first, second), {"first": first, "second": second, "count": found.astype(np.int32)})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, pairs, counts in runs(batches):
-            pair, place = np.unique(unpacked(pairs, np.int64), return_inverse=True)
+        for bucket, firsts, seconds, counts in runs(batches):
+            first, second = unpacked(firsts, np.uint64), unpacked(seconds, np.uint64)
+            _, once, place = np.unique(_joint(first, second), return_index=True, return_inverse=True)
             found = np.bincount(place, unpacked(counts, np.int32)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[:1], pa.int32()), "pair": [pair.tobytes()], "count": [found.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[:1], pa.int32()), "first": [first[once].tobytes()],
+                                              "second": [second[once].tobytes()], "count": [found.tobytes()]})
 
-    table = stored(by_bucket(training.select("text").mapInArrow(count, packed_schema(["pair", "count"])))
-                   .mapInArrow(total, packed_schema(["pair", "count"])), "pair-counts")
+    schema = packed_schema(["first", "second", "count"])
+    return stored(by_bucket(training.select("text").mapInArrow(count, schema)).mapInArrow(total, schema), "pair-counts")
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def count_words(pairs: DataFrame) -> DataFrame:
+    """word and count by bucket: how often each word, or the end, is the second of a pair."""
+    square = Square.of(pairs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pairs, counts in zip(batch.column(1), batch.column(2), strict=True):
-                pair, found = np.frombuffer(pairs.as_py(), np.int64), np.frombuffer(counts.as_py(), np.int64)
-                context, place = np.unique(pair // width, return_inverse=True)
-                sums = [np.bincount(place, (found == r) * 1.0, len(context)) for r in range(1, DISCOUNTED + 2)]
-                sums += [np.bincount(place, np.where(found > DISCOUNTED, found, 0), len(context)), np.bincount(place, unigram[pair % width], len(context))]
-                yield pa.RecordBatch.from_arrays([pa.array(context), *map(pa.array, sums)], ["context", *names])
-
-    names = [*(f"n{r}" for r in range(1, DISCOUNTED + 2)), "often", "seen"]
-    stats = table.mapInArrow(contexts, "context long, " + ", ".join(f"{n} double" for n in names)).toPandas()
-    discount = good_turing(stats[names[: DISCOUNTED + 1]].sum().to_numpy())
-    r = np.arange(1, DISCOUNTED + 1)
-    once = stats[names[:DISCOUNTED]].to_numpy().reshape(-1, DISCOUNTED)
-    kept, all_counts = once @ (r * discount[1:]) + stats["often"].to_numpy(), once @ r + stats["often"].to_numpy()
-    unseen = 1 - stats["seen"].to_numpy()
-    divisor = np.where(kept < all_counts, all_counts, all_counts + 1)  # a context without discounted counts leaves one count
-    divisor = np.where(unseen > 1e-12, divisor, kept)
-    where = stats["context"].to_numpy()
-    totals, backoff = np.ones(width), np.ones(width)
-    totals[where] = divisor
-    backoff[where] = np.where(unseen > 1e-12, (1 - kept / divisor) / np.maximum(unseen, 1e-12), 0)
-    return Katz(vocabulary, discount, totals, backoff, table)
-
-
-def katz_scores(docs: DataFrame, model: Katz, training: Column) -> DataFrame:
+            for seconds, counts in zip(batch.column(0), batch.column(1), strict=True):
+                word, place = np.unique(np.frombuffer(seconds.as_py(), np.uint64), return_inverse=True)
+                yield packed(square.bucket(word), {"word": word, "count": np.bincount(place, np.frombuffer(counts.as_py(), np.int64)).astype(np.int64)})
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, words, counts in runs(batches):
+            word, place = np.unique(unpacked(words, np.uint64), return_inverse=True)
+            found = np.bincount(place, unpacked(counts, np.int64)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[:1], pa.int32()), "word": [word.tobytes()], "count": [found.tobytes()]})
+
+    schema = packed_schema(["word", "count"])
+    return stored(by_bucket(pairs.select("second", "count").mapInArrow(count, schema)).mapInArrow(total, schema), "word-counts")
+
+
+def train_katz(training: DataFrame) -> Katz:
+    """Counts word pairs, discounts them, and gives each context the backoff weight that makes its probabilities sum to 1."""
+    square = Square.of(training.sparkSession)
+    pairs = count_pairs(training)
+    words = count_words(pairs)
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for counts in batch.column(0):
+                count = np.frombuffer(counts.as_py(), np.int64)
+                often = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+                yield pa.RecordBatch.from_arrays([pa.array([int(n)]) for n in (count.sum(), *often)], names)
+
+    names = ["tokens", *(f"n{r}" for r in range(1, DISCOUNTED + 2))]
+    sums = pairs.select("count").mapInArrow(frequencies, ", ".join(f"{n} long" for n in names)).agg(*[F.sum(n) for n in names]).first()
+    tokens, *of_counts = (n or 0 for n in sums)
+    types = int(words.agg(F.sum(F.octet_length("word") / 8)).first()[0] or 0)
+    discount, slots = good_turing(np.array(of_counts)), tokens + types + 1  # all words not seen in training share one more type
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, kinds, *columns in runs(batches):
+            first, second, count = _arrived(kinds, columns, PAIRS, [np.uint64, np.uint64, np.int64])
+            word, of_word = _sorted(*_arrived(kinds, columns, WORDS, [np.uint64, np.int64]))
+            if len(first):
+                context, place = np.unique(first, return_inverse=True)
+                sums = {"kept": _discounted(count, discount), "all": count, "seen": _looked_up(word, of_word, second) + 1}
+                yield packed(square.bucket(context), {"word": context} | {n: np.bincount(place, v) for n, v in sums.items()})
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, words_, *sums in runs(batches):
+            context, place = np.unique(unpacked(words_, np.uint64), return_inverse=True)
+            kept, every, seen = (np.bincount(place, unpacked(s, np.float64)) for s in sums)
+            divisor = np.where(kept < every, every, every + 1)  # a context without discounted counts leaves one count
+            backoff = (1 - kept / divisor) * slots / (slots - seen)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[:1], pa.int32()), "word": [context.tobytes()],
+                                              "total": [np.log10(divisor).tobytes()], "backoff": [np.log10(backoff).tobytes()]})
+
+    met = _to_cells(pairs, PAIRS, ["first", "second", "count"]).union(_to_cells(square.along_columns(words), WORDS, ["word", "count", None]))
+    parts = by_bucket(met).mapInArrow(contexts, packed_schema(["word", "kept", "all", "seen"]))
+    weights = stored(by_bucket(parts).mapInArrow(weigh, packed_schema(["word", "total", "backoff"])), "contexts")
+    return Katz(tokens, slots, discount, pairs, words, weights)
+
+
+def katz_scores(docs: DataFrame, model: Katz) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score (log10 probabilities) of every whole text.
 
-    ``training`` says which rows the model was trained on. ``base_score`` is the
-    add-one unigram score. A pair seen in training has its discounted share of
-    its context; any other backs off to the context's weight times the word's
-    own probability. Null texts are empty and consist of the end alone. Rows
-    that share a doc_id are scored as parts of one document.
+    ``base_score`` is the add-one unigram score. A pair seen in training has its
+    discounted share of its context; any other backs off to the context's weight
+    times the word's own probability. Null texts are empty and consist of the end
+    alone. Rows that share a doc_id, or have none, are scored as parts of one document.
     """
-    spark = docs.sparkSession
-    vocabulary, width = model.vocabulary, len(model.vocabulary.counts)
-    shared = spark.sparkContext.broadcast((vocabulary, np.log10(vocabulary.unigram), model.total,
-                                           np.log10(np.maximum(model.backoff, 1e-300)), model.discount))
-    buckets = np.uint64(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    place = lambda key: ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % buckets).astype(np.int32)
-    fields = ["key", "doc", "times"]  # times below 0: a training count, not a token
+    square, discount, slots = Square.of(docs.sparkSession), model.discount, float(np.log10(model.slots))
+    place = lambda doc: square.bucket(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33))
+    sums = {"n_tokens": np.int32, "n_known": np.int32, "base_score": np.float64, "score": np.float64}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, learnt = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            ids = batch.column(0).to_numpy()
             for block in word_blocks(batch.column(1).to_pylist()):
-                token, before, text = _numbered(shared.value[0], block)
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, block.vocabulary), np.uint64, len(block.vocabulary)) >> np.uint64(2)
-                word = np.zeros(len(token), np.int64)
-                word[np.append(text[1:] == text[:-1], False)] = hashes.astype(np.int64)[block.ids]
-                paired, rare = before != RARE, token == RARE
-                key = np.concatenate([(before * width + token)[paired], RARE_KEYS | word[rare]])
-                doc = ids[block.first + np.concatenate([text[paired], text[rare]])]
-                order = np.argsort(np.concatenate([text[paired], text[rare]]), kind="stable")
-                counted, times = np.unique(RARE_KEYS | word[rare & learnt[block.first + text]], return_counts=True)
-                key, doc = np.concatenate([key[order], counted]), np.concatenate([doc[order], np.zeros(len(counted), np.int64)])
-                yield packed(place(key), dict(zip(fields, (key, doc, np.append(np.ones(len(order), np.int32), -times).astype(np.int32)), strict=True)))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pairs, counts in zip(batch.column(1), batch.column(2), strict=True):
-                pair, found = np.frombuffer(pairs.as_py(), np.int64), np.frombuffer(counts.as_py(), np.int64)
-                yield packed(place(pair), dict(zip(fields, (pair, np.zeros(len(pair), np.int64), -np.minimum(found, 2**31 - 1).astype(np.int32)), strict=True)))
+                hashes, before, token, text = _tokens(block)
+                first, second = hashes[before], hashes[token]
+                yield packed(square.cell(first, second), {"first": first, "second": second, "doc": ids[block.first + text]})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, unigram, total, backoff, discount = shared.value
-        for _, keys, docs_, times_ in runs(batches):
-            key, doc, times = unpacked(keys, np.int64), unpacked(docs_, np.int64), unpacked(times_, np.int32)
-            table = times < 0
-            known, at = np.unique(key[table], return_inverse=True)
-            sums = np.bincount(at, -times[table].astype(np.float64)) if len(known) else np.zeros(0)
-            key, doc = key[~table], doc[~table]
-            if not len(key):
+        for _, kinds, *columns in runs(batches):
+            first, second, doc = _arrived(kinds, columns, TOKENS, [np.uint64, np.uint64, np.int64])
+            if not len(doc):
                 continue
-            found = np.zeros(len(key))
-            if len(known):
-                near = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                found = np.where(known[near] == key, sums[near], 0)
-            rare = key >= RARE_KEYS
-            context, word = np.where(rare, 0, key // width), np.where(rare, 0, key % width)
-            seen = np.log10(np.maximum(found, 1) * discount[np.where(found > DISCOUNTED, 0, found).astype(np.int64)] / total[context])
-            pair = np.where(rare, 0, np.where(found > 0, seen, backoff[context] + unigram[word]))
-            owner, whose = np.unique(doc, return_inverse=True)
-            yield packed(place(owner), {"doc": owner, "pair": np.bincount(whose, pair), "rare": np.bincount(whose, rare * np.log10(found + 1)),
-                                        "known": np.bincount(whose, rare & (found > 0)).astype(np.int32)})
+            one, two, count = _arrived(kinds, columns, PAIRS, [np.uint64, np.uint64, np.int64])
+            word, of_word = _sorted(*_arrived(kinds, columns, WORDS, [np.uint64, np.int64]))
+            context, total, backoff = _sorted(*_arrived(kinds, columns, CONTEXTS, [np.uint64, np.float64, np.float64]))
+            found, known = _looked_up(_joint(one, two), count, _joint(first, second)), _looked_up(word, of_word, second)
+            base = np.log10(known + 1) - slots
+            score = _looked_up(context, backoff, first) + base
+            seen = found > 0
+            score[seen] = np.log10(_discounted(found[seen], discount)) - _looked_up(context, total, first[seen])
+            new = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+            values = (np.ones(len(doc), np.int32), (known > 0).astype(np.int32), base, score)
+            yield packed(place(doc[new]), {"doc": doc[new]} | {n: np.add.reduceat(v, new, dtype=v.dtype) for n, v in zip(sums, values, strict=True)})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, docs_, *values in runs(batches):
+        for _, docs_, *parts in runs(batches):
             doc, whose = np.unique(unpacked(docs_, np.int64), return_inverse=True)
-            sums = [np.bincount(whose, unpacked(v, t)) for v, t in zip(values, (np.float64, np.float64, np.int32), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(doc), *map(pa.array, sums)], ["of_doc", "pair", "rare", "known"])
-
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigram, counts = shared.value[1], vocabulary_counts
-        for batch in batches:
-            for block in word_blocks(batch.column(1).to_pylist()):
-                token, before, text = _numbered(shared.value[0], block)
-                common, size = token != RARE, len(block.lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, size), pa.array(np.bincount(text, minlength=size)),
-                     pa.array(np.bincount(text, common & (counts[token] > 0), size)), pa.array(np.bincount(text, common * np.log10(counts[token] + 1), size)),
-                     pa.array(np.bincount(text, (before == RARE) * unigram[token], size)), pa.array(np.bincount(text, ~common, size))],
-                    ["doc_id", "n_tokens", "common_known", "common", "after_rare", "n_rare"])
-
-    vocabulary_counts = vocabulary.counts
-    texts = docs.select(F.col("doc_id").cast("long"), "text", training.alias("learnt"))
-    asked = texts.mapInArrow(ask, packed_schema(fields)).union(model.pairs.mapInArrow(deal, packed_schema(fields)))
-    answers = by_bucket(by_bucket(asked).mapInArrow(answer, packed_schema(["doc", "pair", "rare", "known"]))) \
-        .mapInArrow(gather, "of_doc long, pair double, rare double, known double")
-    facts = (texts.mapInArrow(own, "doc_id long, n_tokens long, common_known double, common double, after_rare double, n_rare double")
-             .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "common_known", "common", "after_rare", "n_rare")]))
-    slots = float(np.log10(vocabulary.tokens + vocabulary.types + 1))
-    rare_slots = float(np.log10(vocabulary.counts[RARE] + vocabulary.rare_types + 1))
-    rare = F.coalesce("rare", F.lit(0.0))
-    return (facts.join(answers, F.col("doc_id") == F.col("of_doc"), "left")
-            .select("doc_id", "n_tokens", (F.col("common_known") + F.coalesce("known", F.lit(0.0))).cast("long").alias("n_known"),
-                    (F.col("common") + rare - F.col("n_tokens") * slots).alias("base_score"),
-                    (F.coalesce("pair", F.lit(0.0)) + F.col("after_rare") + rare - F.col("n_rare") * rare_slots).alias("score")))
+            whole = [np.bincount(whose, unpacked(p, t)) for p, t in zip(parts, sums.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(doc), *map(pa.array, whole)], ["doc_id", *sums])
+
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "text")
+    asked = _to_cells(texts.mapInArrow(ask, packed_schema(["first", "second", "doc"])), TOKENS, ["first", "second", "doc"])
+    met = (asked.union(_to_cells(model.pairs, PAIRS, ["first", "second", "count"]))
+           .union(_to_cells(square.along_columns(model.words), WORDS, ["word", "count", None]))
+           .union(_to_cells(square.along_rows(model.contexts), CONTEXTS, ["word", "total", "backoff"])))
+    answers = by_bucket(met).mapInArrow(answer, packed_schema(["doc", *sums]))
+    return (by_bucket(answers).mapInArrow(gather, "doc_id long, " + ", ".join(f"{n} double" for n in sums))
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), "base_score", "score"))

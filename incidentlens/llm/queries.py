@@ -58,11 +58,10 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents; one seventh of them is held out of training."""
     docs = read_table(spark, folder, "documents")
-    learnt = _fold(7) != 2
-    model = katz.train_katz(docs.where(learnt))
-    return (katz.katz_scores(docs, model, learnt)
+    model = katz.train_katz(docs.where(_fold(7) != 2))
+    return (katz.katz_scores(docs, model)
             .select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
-                    F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from incidentlens.llm.katz import END, RARE, katz_scores, train_katz
+from incidentlens.llm.katz import katz_scores, train_katz
 from incidentlens.llm.line_quality import LineModel, content_only, judged, train_line_model
 from incidentlens.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -55,27 +57,35 @@ def test_toxicity_reaches_unseen_misspellings(spark):
     assert all(found[d] == 0 for d, _ in ODD)
 
 
-def test_katz_probabilities_sum_to_one(spark):
+def test_katz_scores_every_word_by_its_own_pairs(spark):
     random = np.random.default_rng(7)
     words = np.array([f"w{n}" for n in range(40)])
-    texts = [" ".join(words[np.minimum(random.geometric(0.1, 30), 39)]) for _ in range(60)]
-    docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, "unseen w1")], "doc_id long, text string")
-    learnt = F.col("doc_id") < 60
-    model = train_katz(docs.where(learnt), share=0.01)
-    width, counts = len(model.vocabulary.counts), {}
-    for r in model.pairs.collect():
-        counts |= dict(zip(np.frombuffer(r["pair"], np.int64).tolist(), np.frombuffer(r["count"], np.int64).tolist(), strict=True))
+    texts = [" ".join(words[np.minimum(random.geometric(0.1, 30), 39)]) for _ in range(60)] + ["once only", ""]
+    others = [(90, None), (91, "unseen w1"), (92, "w1 once only w2"), (93, "only once"), (None, "w3 w4")]
+    docs = spark.createDataFrame([*enumerate(texts), *others], "doc_id long, text string")
+    model = train_katz(docs.where("doc_id < 62"))
+    pairs_of = lambda text: list(zip(["", *(text or "").split()], [*(text or "").split(), ""], strict=True))
+    pairs = Counter(p for t in texts for p in pairs_of(t))
+    single = Counter(b for t in texts for _, b in pairs_of(t))
+    slots = sum(single.values()) + len(single) + 1
+    assert (model.tokens, model.slots) == (sum(single.values()), slots)
+    kept = lambda pair: pairs[pair] * (model.discount[pairs[pair]] if pairs[pair] <= 5 else 1)
+    own = lambda word: (single[word] + 1) / slots
+
     def probability(context, word):
-        seen = counts.get(context * width + word, 0)
-        if seen:
-            return seen * model.discount[seen if seen <= 5 else 0] / model.total[context]
-        return model.backoff[context] * model.vocabulary.unigram[word]
-    for context in [END, *range(2, width)]:
-        assert abs(sum(probability(context, w) for w in range(width)) - 1) < 1e-9
-    found = {r["doc_id"]: r for r in katz_scores(docs, model, learnt).collect()}
-    for doc in (0, 90):
-        tokens = [*(model.vocabulary.numbers.get(w, RARE) for w in (texts[0] if doc == 0 else "").encode().split()), END]
-        if RARE not in tokens:
-            expected = sum(np.log10(probability(a, b)) for a, b in zip([END, *tokens], tokens, strict=False))
-            assert abs(found[doc]["score"] - expected) < 1e-9
-    assert found[91]["n_tokens"] == 3 and found[91]["n_known"] == 2
+        after = [p for p in pairs if p[0] == context]
+        if not after:
+            return own(word)
+        total, left = sum(pairs[p] for p in after), sum(map(kept, after))
+        total += left == total
+        return kept((context, word)) / total if (context, word) in pairs else (1 - left / total) / (1 - sum(own(b) for _, b in after)) * own(word)
+
+    for context in single:
+        assert abs(sum(probability(context, w) for w in [*single, "unseen"]) - 1) < 1e-9
+    found = {r["doc_id"]: r for r in katz_scores(docs, model).collect()}
+    assert len(found) == len(texts) + len(others)
+    for doc, text in [*enumerate(texts), *others]:
+        tokens = pairs_of(text)
+        assert (found[doc]["n_tokens"], found[doc]["n_known"]) == (len(tokens), sum(single[b] > 0 for _, b in tokens))
+        assert abs(found[doc]["base_score"] - sum(np.log10(own(b)) for _, b in tokens)) < 1e-9
+        assert abs(found[doc]["score"] - sum(np.log10(probability(*p)) for p in tokens)) < 1e-9
