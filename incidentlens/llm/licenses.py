@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Everything but ASCII letters and digits and non-ASCII characters separates words.
@@ -11,20 +11,56 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose words in a row always name a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Wordings of licence notices, as projects print them.
+CREATIVE = r"(?:creative commons attribution|creativecommons org licenses by|under (?:an? |the )?cc by|cc by(?= (?:\d|nc|nd|sa)))"
+NC, SA, ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv(?:ative)?s?(?: works)?)"
+LICENSE = "licen[cs]e"
+
+#: Names of licences in lower-case words. Of names that start at the same word the first listed holds.
+NAMES = [
+    ("cc-by-nc-sa", CREATIVE + NC + SA), ("cc-by-nc-nd", CREATIVE + NC + ND), ("cc-by-nc", CREATIVE + NC),
+    ("cc-by-sa", CREATIVE + SA), ("cc-by-nd", CREATIVE + ND), ("cc-by", CREATIVE),
+    ("cc0", r"cc0|cc zero|creative commons zero|creativecommons org publicdomain zero"),
+    ("lgpl", rf"(?:lesser|library) general public {LICENSE}|lgpl(?:v?\d)?"),
+    ("agpl", rf"affero general public {LICENSE}|agpl(?:v?\d)?"),
+    ("gpl", rf"general public {LICENSE}|gpl(?:v?\d)?"),
+    ("mpl", rf"mozilla public {LICENSE}|mpl v?\d"),
+    ("epl", rf"eclipse public {LICENSE}|epl v?\d"),
+    ("apache", rf"apache (?:software )?{LICENSE}|apache v?2 0"),
+    ("mit", rf"mit {LICENSE}|{LICENSE} identifier mit"),
+    ("isc", rf"isc {LICENSE}|{LICENSE} identifier isc"),
+    ("0bsd", r"0bsd|zero clause bsd|bsd (?:0|zero) clause"),
+    ("bsd", rf"bsd (?:style )?{LICENSE}|bsd (?:\d|two|three|four) clause|(?:clause|simplified|modified|revised|new) bsd"),
+    ("boost", rf"boost software {LICENSE}"),
+    ("zlib", rf"zlib {LICENSE}"),
+    ("unlicense", r"the unlicense"),
+]
+
+#: Wordings of licence notices, as projects print them. Those without a label hold a name, which alone tells the licence.
 NOTICES = [
-    ("mit", "Released under the MIT License."),
+    (None, "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
+    (None, "Licensed under the Apache License, Version 2.0."),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
+    (None, "This work is licensed under the GNU General Public License, version 3."),
+    (None, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+           "General Public License as published by the Free Software Foundation"),
+    (None, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+             "The software is provided as is"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+              "accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    (None, "Licensed under CC BY-NC 4.0."),
+    (None, "Licensed under CC BY-SA 4.0."),
+    (None, "Licensed under CC BY 4.0."),
+    (None, "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 GRAM = 4
 
@@ -88,7 +124,7 @@ def _stands_at(words, parts: list[str]):
 
 
 def phrase_places(docs: DataFrame) -> DataFrame:
-    """Per document its words and the places (from 0) where a licence phrase starts: n_words, places, phrase_labels."""
+    """Per document its words and the places (from 0) where a licence phrase starts: n_words, names, places, phrase_labels."""
     words = F.col("words")
     found = []
     for phrase, label in PHRASES.items():
@@ -99,25 +135,40 @@ def phrase_places(docs: DataFrame) -> DataFrame:
         places = F.filter(starts, _stands_at(words, parts))
         found.append((label, F.coalesce(places, F.array().cast("array<int>"))))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
-            .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
+            .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), named_licenses(words).alias("names"),
                     *[places.alias(label) for label, places in found])
-            .select("doc_id", "text_key", "n_words", F.concat(*[F.col(label) for label, _ in found]).alias("places"),
+            .select("doc_id", "text_key", "n_words", "names", F.concat(*[F.col(label) for label, _ in found]).alias("places"),
                     F.array_compact(F.array(*[F.when(F.size(label) > 0, F.lit(label)) for label, _ in found]))
                     .alias("phrase_labels")))
 
 
+def named_licenses(words: Column) -> Column:
+    """Labels of the licence names among the words, in order; a longer name hides those inside it."""
+    names = F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(words, " ")), F.lit(" (" + "|".join(f"(?:{n})" for _, n in NAMES) + ")(?= |$)"), F.lit(0))
+    # what follows a name is not part of the match, so a lookahead in it is met by a version put behind
+    label = lambda name: F.coalesce(*[F.when(F.concat(name, F.lit(" 4")).rlike(f"^ (?:{n})(?: 4)$"), F.lit(known)) for known, n in NAMES])
+    return F.transform(names, label)
+
+
+def _best(spans: Column) -> Column:
+    """The spans that no better one of another licence overlaps."""
+    beats = lambda a, b: ((a["label"] != b["label"]) & (a["share"] > b["share"])
+                          & (a["first_word"] <= b["last_word"]) & (b["first_word"] <= a["last_word"]))
+    return F.filter(spans, lambda own: ~F.exists(spans, lambda other: beats(other, own)))
+
+
 def license_scan(docs: DataFrame, notices=None) -> DataFrame:
     """Per document the licences it names.
 
     Columns: doc_id, n_words, n_base (places of a phrase), first_word and
     last_word (their smallest and largest start, null without one),
-    base_labels, labels (with those of notices; distinct, sorted and joined
-    by commas) and score: the largest share of a notice that was found, and at
-    least 0.5 where a phrase stands. Null and empty texts have no words and no
+    base_labels (of phrases), labels (of names and of notices without a name;
+    distinct, sorted and joined by commas) and score: the largest share of a
+    notice that was found, and at least 0.5 where a phrase or name stands. Null and empty texts have no words and no
     labels. Repeated rows each get their own result.
     """
     notes = (notice_spans(docs, notices).groupBy(F.col("doc_id").alias("n_doc"), F.col("text_key").alias("n_key"))
-             .agg(F.collect_set("label").alias("notice_labels"), F.max("share").alias("share")))
+             .agg(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "share", "first_word", "last_word"))).alias("spans"), F.max("share").alias("share")))
     base = phrase_places(docs)
     joined = base.join(notes, F.col("doc_id").eqNullSafe(F.col("n_doc")) & (F.col("text_key") == F.col("n_key")), "left")
     none = F.array().cast("array<string>")
@@ -126,5 +177,5 @@ def license_scan(docs: DataFrame, notices=None) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         text(F.col("phrase_labels")).alias("base_labels"),
-        text(F.concat("phrase_labels", F.coalesce("notice_labels", none))).alias("labels"),
-        F.greatest(F.coalesce("share", F.lit(0.0)), F.when(F.size("places") > 0, 0.5).otherwise(0.0)).alias("score"))
+        text(F.concat("names", F.coalesce(_best(F.col("spans"))["label"], none))).alias("labels"),
+        F.greatest(F.coalesce("share", F.lit(0.0)), F.when((F.size("places") > 0) | (F.size("names") > 0), 0.5).otherwise(0.0)).alias("score"))
