@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from incidentlens.session import stored
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -58,3 +61,12 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[list[list
 
 def unpacked(blobs: list[bytes], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), kind)
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``__row``: in order of doc_id, then of a hash of the text; nulls last.
+
+    For steps that tell documents apart, where ids may be missing or repeated.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.llm.exchange import bucket_count, by_bucket, packed, packed_schema, runs, unpacked
+from incidentlens.llm.exchange import bucket_count, by_bucket, numbered_rows, packed, packed_schema, runs, unpacked
 from incidentlens.llm.suffixes import suffix_order
 from incidentlens.session import stored
 
@@ -259,11 +259,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated passages cut out of their texts; those left without any text go.
 
     Where a cut falls inside a character, what remains of it is dropped. Later
-    copies of a whole text go if it has at least ``length`` bytes.
+    copies of a whole text go if it has at least ``length`` bytes. Every row is a
+    document of its own, in order of doc_id; those without one come last.
     """
-    parts, facts = repeated_passages(docs, length)
+    rows = numbered_rows(docs)
+    parts, facts = repeated_passages(rows.select(F.col("__row").alias("doc_id"), "text"), length)
     left = parts.select(F.col("doc_id").alias("__doc"), F.col("kept").alias("__kept"))
     copies = facts.where((F.col("doc_id") > F.col("first_doc")) & (F.col("n_bytes") >= length)).select(F.col("doc_id").alias("__copy")).distinct()
-    kept = docs.join(copies, F.col("doc_id") == F.col("__copy"), "left_anti").join(left, F.col("doc_id") == F.col("__doc"), "left")
+    kept = rows.join(copies, F.col("__row") == F.col("__copy"), "left_anti").join(left, F.col("__row") == F.col("__doc"), "left")
     text = F.when(F.col("__doc").isNull(), F.col("text")).otherwise(F.col("__kept"))
     return kept.withColumn("text", text).where(F.col("__doc").isNull() | (F.col("text") != "")).select(*docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.llm.components import connected
-from incidentlens.llm.exchange import bucket_count, by_bucket, packed, packed_schema, runs, unpacked
+from incidentlens.llm.exchange import bucket_count, by_bucket, numbered_rows, packed, packed_schema, runs, unpacked
 from incidentlens.llm.sampling import sampled_by_key
 from incidentlens.llm.words import word_blocks
 from incidentlens.session import stored
@@ -277,6 +277,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The row with the smallest doc_id of each group of similar documents; of repeated rows one stays."""
-    first = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__doc")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("__doc"), "left_semi").dropDuplicates(["doc_id"])
+    """The row with the smallest doc_id of each group of similar texts; of repeated rows one stays.
+
+    Only texts make rows similar: rows without a doc_id, or that share one, stay
+    if their texts differ. Without an id a row comes last in its group, and
+    without words it always stays.
+    """
+    rows = numbered_rows(docs)
+    first = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("__first"))
+    kept = rows.join(first, F.col("__row") == F.col("__first"), "left_semi")
+    return kept.withColumn("__own", F.when(F.col("doc_id").isNull(), F.col("__row"))).dropDuplicates(["doc_id", "text", "__own"]).select(*docs.columns)

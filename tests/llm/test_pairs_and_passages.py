@@ -65,6 +65,19 @@ def test_repeated_passages(spark):
     assert {d: (t or "") for d, t in kept.items()} == {d: t.decode("utf-8", "ignore") for d, t in left.items() if t or not rows[d][1]}
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in random.integers(0, 5000, 60)) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (2, texts[4]), (2, texts[4]), (None, None), (None, None)]
+    docs = spark.createDataFrame([(d, t, "x", None) for d, t in rows], SCHEMA)
+    whole = sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[4]), (None, None), (None, None)], key=str)
+    for cut in (without_near_copies, without_repeats):
+        assert sorted([(r["doc_id"], r["text"]) for r in cut(docs).collect()], key=str) == whole
+    shared = spark.createDataFrame([(1, texts[0] + " " + texts[3], "x", None), (1, texts[0] + " " + texts[1], "x", None), (1, texts[2], "x", None)], SCHEMA)
+    left = [r["text"] for r in without_repeats(shared).collect()]
+    assert len(left) == 3 and texts[2] in left and sum(texts[0] in t for t in left) == 1
+
+
 @pytest.mark.parametrize("operator", [similar_documents, repeat_report])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
