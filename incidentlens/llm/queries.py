@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm import katz, licenses, line_quality, mixing, neighbours, repeats, segmentation, similarity, toxicity, warc
+from incidentlens.llm import (
+    centroids, katz, licenses, line_quality, mixing, negatives, neighbours, repeats, segmentation, similarity, toxicity, warc,
+)
 from incidentlens.sources.tables import read_table
 
 
@@ -79,3 +81,14 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similarity.similar_documents(read_table(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, and its distance to the centroid."""
+    return centroids.clustered(read_table(spark, folder, "embeddings"))
+
+
+def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector. Every seventh row moves to the next label first, so that labels and vectors disagree."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", moved))
