@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.llm.sampling import labelled_texts
 from incidentlens.llm.words import raw_words
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -136,11 +137,8 @@ def fit_lines(texts: list[np.ndarray], good: np.ndarray, rounds: int = 150, rate
 
 def train_line_model(docs: DataFrame, labels: DataFrame, most_docs: int = 600, most_chars: int = 8_000) -> LineModel:
     """Fits the field on at most ``most_docs`` labelled documents of each quality, of at most ``most_chars`` characters."""
-    known = (docs.select("doc_id", "text").where(F.length("text") <= most_chars)
-             .join(labels.where("quality in (0, 1)").select(F.col("doc_id").alias("__doc"), "quality"), F.col("doc_id") == F.col("__doc"))
-             .select(F.col("quality").alias("__quality"), F.col("text").alias("__text"), F.xxhash64("doc_id").alias("__key")))
-    rows = [r for q in (0, 1) for r in known.where(F.col("__quality") == q).orderBy("__key", "__text").limit(most_docs).collect()]
-    return fit_lines([text_lines(r["__text"])[0] for r in rows], np.array([r["__quality"] for r in rows], np.float64))
+    rows = labelled_texts(docs, labels, "quality", most_docs, most_chars)
+    return fit_lines([text_lines(r["text"])[0] for r in rows], np.array([r["quality"] for r in rows], np.float64))
 
 
 RESULT = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "

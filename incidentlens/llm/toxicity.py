@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.llm.sampling import labelled_texts
 from incidentlens.llm.words import word_blocks
 
 GRAM_SIZES = (3, 4, 5)
@@ -130,11 +131,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 1500, mo
 
     The caller leaves out of ``labels`` what is held out for testing.
     """
-    known = (docs.select("doc_id", "text").where(F.length("text") <= most_chars)
-             .join(labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("__doc"), "toxic"), F.col("doc_id") == F.col("__doc"))
-             .select(F.col("toxic").alias("__toxic"), F.col("text").alias("__text"), F.xxhash64("doc_id").alias("__key")))
-    rows = [r for t in (0, 1) for r in known.where(F.col("__toxic") == t).orderBy("__key", "__text").limit(most_docs).collect()]
-    return fit_toxicity([r["__text"] for r in rows], np.array([r["__toxic"] for r in rows]))
+    rows = labelled_texts(docs, labels, "toxic", most_docs, most_chars)
+    return fit_toxicity([r["text"] for r in rows], np.array([r["toxic"] for r in rows]))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
