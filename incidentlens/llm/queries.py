@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.llm import (
-    centroids, katz, licenses, line_quality, mixing, negatives, neighbours, repeats, segmentation, similarity, toxicity, warc,
+    centroids, katz, licenses, line_quality, mixing, negatives, neighbours, personal_data, repeats, segmentation, similarity,
+    toxicity, warc,
 )
 from incidentlens.sources.tables import read_table
 
@@ -88,6 +89,11 @@ def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return centroids.clustered(read_table(spark, folder, "embeddings"))
 
 
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or secrets."""
+    return personal_data.span_report(read_table(spark, folder, "documents"))
+
+
 def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives for every fiftieth vector. Every seventh row moves to the next label first, so that labels and vectors disagree."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
