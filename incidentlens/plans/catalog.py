@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.geometry import geojson_coordinates, point_to_wkt
 from incidentlens.operators import changes, cleaning, dashboard, delays, ingest, profile, spatial
-from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report, merge_records
+from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report
 from incidentlens.plans import enrichment as enrichment_plan
 from incidentlens.plans import ingestion as ingestion_plan
 from incidentlens.plans import reports
@@ -31,7 +31,8 @@ from incidentlens.session import new_work_dir, stored
 from incidentlens.sources import csv as csv_sink
 from incidentlens.sources import feed as feed_source
 from incidentlens.sources import jdbc, zones as zone_store
-from incidentlens.sources.store import store_view, write_version
+from incidentlens.sources.keyed_store import merge_into_store, read_store_version
+from incidentlens.sources.store import store_view
 from incidentlens.sources.tables import (
     FEED_TABLE, PAGES_TABLE, ZONE_FILES_TABLE, one_path_pattern, read_feed, read_store, read_table, read_zones, table_path,
 )
@@ -97,9 +98,9 @@ def skipped_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store merged with every mergeable landed record, written as a new version."""
-    merged = merge_records(read_store(spark, data_dir), feed_source.feed_records(read_feed(spark, data_dir)))
-    path = write_version(merged, new_work_dir(spark, "store"))
-    return store_view(spark.read.parquet(path))
+    root = new_work_dir(spark, "store")
+    merge_into_store(stored(feed_source.feed_records(read_feed(spark, data_dir)), "updates"), root, read_store(spark, data_dir))
+    return store_view(read_store_version(spark, root))
 
 
 def ingest_cursor(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:

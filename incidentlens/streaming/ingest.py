@@ -3,13 +3,12 @@
 The stream has no cursor, watermark or lateness limit: every landed record is
 merged, however late it arrives, because the merge is keyed and idempotent.
 The streaming checkpoint records which landed files each batch read, so a
-restart processes only files that arrived since. A batch that is run again
-after a failure merges records the store already has, which changes nothing.
+restart processes only files that arrived since.
 
-Each batch reads the latest finished version (the starting store while there
-is none, so the starting store is never copied), merges the batch's mergeable
-records into it and writes the next version; unparseable and keyless records
-are skipped. The store may already have versions of other runs or streams.
+Each batch is merged into the latest version of the store, which then names the
+stream and the batch; a batch that is run again after a failure finds itself
+there and writes nothing. Unparseable and keyless records are skipped. The store
+may already have versions of other runs or streams.
 """
 
 from __future__ import annotations
@@ -17,17 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from incidentlens.operators.upsert import merge_records
+from incidentlens.session import stored
 from incidentlens.sources.feed import feed_records
-from incidentlens.sources.store import current_store, empty_store, store_view, write_version
+from incidentlens.sources.keyed_store import Batch, current_store, merge_into_store
+from incidentlens.sources.store import empty_store, store_view
 
 FEED_SCHEMA = "seq bigint, fetched_at timestamp, page_day date, page_offset int, body string"
 
 
-def merge_batch(batch: DataFrame, store_root: str, base_store: DataFrame | None = None) -> None:
-    """Merges one batch of landed rows into the latest version of the store and writes the next one."""
-    current = current_store(base_store if base_store is not None else empty_store(batch.sparkSession), store_root)
-    write_version(merge_records(current, feed_records(batch)), store_root)
+def merge_batch(landed: DataFrame, store_root: str, base_store: DataFrame | None = None, batch: Batch | None = None) -> None:
+    """Merges landed rows into the latest version of the store, or into ``base_store`` while there is none."""
+    merge_into_store(stored(feed_records(landed), "batch"), store_root, base_store, batch)
 
 
 def landing_stream(spark: SparkSession, landing_path: str, file_glob: str | None = None,
@@ -44,11 +43,14 @@ def landing_stream(spark: SparkSession, landing_path: str, file_glob: str | None
 def stream_ingest(spark: SparkSession, landing_path: str, store_root: str, checkpoint_path: str,
                   base_store: DataFrame | None = None, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Starts the merge stream; with ``available_now`` it stops once everything landed is merged."""
+    """Starts the merge stream; with ``available_now`` it stops once everything landed is merged.
+
+    The checkpoint folder names the stream in the store's versions.
+    """
     writer = (
         landing_stream(spark, landing_path, file_glob, max_files_per_trigger)
         .writeStream
-        .foreachBatch(lambda df, _: merge_batch(df, store_root, base_store))
+        .foreachBatch(lambda df, number: merge_batch(df, store_root, base_store, Batch(checkpoint_path, number)))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from incidentlens.operators.changes import touched_records
 from incidentlens.operators.cleaning import clean_incidents, typed_incidents
 from incidentlens.operators.spatial import zone_join
-from incidentlens.operators.upsert import merge_records
 from incidentlens.session import stored
 from incidentlens.sources.feed import feed_records
-from incidentlens.sources.store import current_store, latest_version, next_version_path, read_latest, write_version
+from incidentlens.sources.keyed_store import current_store, merge_into_store
+from incidentlens.sources.store import latest_version, next_version_path, read_latest
 from incidentlens.streaming.ingest import landing_stream
 
 KEYS = ["zone_id", "zone_name", "crime_against_category"]
@@ -62,8 +62,7 @@ def count_batch(batch: DataFrame, base_store: DataFrame, geometry: DataFrame, st
         zone_category_totals(before, geometry).withColumn("incident_count", -F.col("incident_count")))
     summed = counts.unionByName(change).groupBy(*KEYS).agg(F.sum("incident_count").alias("incident_count"))
     updated = stored(_marked(summed.where(F.col("incident_count") != 0)), "counts")
-    write_version(merge_records(store, updates), store_root)
-    _write_counts(updated, counts_root, latest_version(batch.sparkSession, store_root))
+    _write_counts(updated, counts_root, merge_into_store(updates, store_root, base_store))
 
 
 def run_until_caught_up(spark: SparkSession, landing_path: str, base_store: DataFrame, geometry: DataFrame, store_root: str,

@@ -31,7 +31,7 @@ def test_cursor_ignores_text_order_and_defaults(spark):
 def test_nothing_due_changes_nothing(spark, small_dir):
     store = read_store(spark, small_dir)
     run = ingestion.incremental_ingest(store, read_feed(spark, small_dir), new_work_dir(spark, "t"), dt.date(2025, 1, 1))
-    assert not run.fetched and run.version_path is None
+    assert not run.fetched and run.version is None
     assert _keys(run.store) == _keys(store)
     assert run.stats.first().new_records == 0
 
@@ -40,7 +40,7 @@ def test_second_run_changes_nothing_and_lookback_zero_is_plain(spark, small_dir)
     feed = read_feed(spark, small_dir)
     root = new_work_dir(spark, "t")
     first = ingestion.incremental_ingest(read_store(spark, small_dir), feed, root, TODAY)
-    second = ingestion.incremental_ingest(spark.read.parquet(first.version_path), feed, root, TODAY)
+    second = ingestion.incremental_ingest(first.store, feed, root, TODAY)
     assert _keys(second.store) == _keys(first.store)
     plain = _keys(catalog.incremental_ingest(spark, small_dir))
     assert _keys(catalog.incremental_ingest_lookback(spark, small_dir, lookback_days=0)) == plain

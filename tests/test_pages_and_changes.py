@@ -15,7 +15,8 @@ from incidentlens.plans import catalog, ingestion
 from incidentlens.session import new_work_dir
 from incidentlens.sources.feed import feed_records
 from incidentlens.sources.feed_pages import page_records
-from incidentlens.sources.store import current_store, store_view
+from incidentlens.sources.keyed_store import current_store
+from incidentlens.sources.store import store_view
 from incidentlens.sources.tables import read_feed, read_store, read_zones
 from incidentlens.sources.zones import geojson_zones
 from incidentlens.streaming import ingest as streaming, zone_counts
