@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.markers import category_color, marker_label
+from incidentlens.functions.timestamps import report_delay_days
 
 # RECENT keeps incidents whose offense and report both fall in this year or later.
 MIN_YEAR = 2025
@@ -84,15 +85,19 @@ def faceted(joined: DataFrame, selection: FacetSelection = ALL_VALUES) -> DataFr
     return joined.where(cond)
 
 
+def _is_recent(min_year: int) -> Column:
+    # Text cast straight to a zone-less timestamp: no session or process time zone applies.
+    start = F.lit(f"{min_year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    return (F.col("offense_date") >= start) & (F.col("report_date_time") >= start)
+
+
 def recent(rows: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Rows whose offense and report timestamps are both in ``min_year`` or later.
 
     Written as range comparisons on the raw columns so that, over a stored
     table, the bounds can reach the scan.
     """
-    # Text cast straight to a zone-less timestamp: no session or process time zone applies.
-    start = F.lit(f"{min_year:04d}-01-01 00:00:00").cast("timestamp_ntz")
-    return rows.where((F.col("offense_date") >= start) & (F.col("report_date_time") >= start))
+    return rows.where(_is_recent(min_year))
 
 
 def recent_incidents(joined: DataFrame, selection: FacetSelection = ALL_VALUES,
@@ -266,3 +271,45 @@ def marker_points(rows: DataFrame) -> DataFrame:
         marker_label(F.col("zone_name"), F.col("offense_category"),
                      F.col("offense_code_description"), F.col("neighborhood")).alias("label"),
     )
+
+
+def chart_counts(joined: DataFrame, selection: FacetSelection = ALL_VALUES, min_year: int = MIN_YEAR,
+                 delays: tuple[int, int] = (0, 60)) -> DataFrame:
+    """The counts of every chart from one pass over the joined rows: dataset, label_1, label_2, incident_count.
+
+    Each row gives one entry to every chart it counts in. Equal entries are
+    added up before the shuffle, which then carries a row per label and task
+    however many incidents there are. Rows whose label is null are left out.
+    """
+    passed = F.lit(True)
+    for p in facet_predicates(selection):
+        passed = passed & p
+    every, faceted_, recent_ = F.lit(True), F.col("_faceted"), F.col("_faceted") & F.col("_recent")
+    offense_day, report_day = F.to_date("offense_date"), F.to_date("report_date_time")
+    delay = report_delay_days(F.col("offense_date"), F.col("report_date_time"))
+    charts = [
+        ("faceted_total", faceted_),
+        ("crime_against_share", faceted_, F.col("crime_against_category")),
+        ("offense_category_share", faceted_, F.col("offense_category")),
+        ("daily_counts", recent_, F.lit("offense"), offense_day),
+        ("daily_counts", recent_, F.lit("report"), report_day),
+        ("delay_frequency", recent_ & delay.between(*delays), delay),
+        ("daily_category_counts", recent_, offense_day, F.col("crime_against_category")),
+        ("hourly_subcategory_counts", recent_, F.hour("offense_date"), F.col("offense_sub_category")),
+        ("zone_category_counts", recent_, F.col("zone_name"), F.col("crime_against_category")),
+        ("subcategory_counts", recent_, F.col("offense_sub_category")),
+        ("description_counts", recent_, F.col("offense_code_description")),
+        ("zone_counts", recent_, F.col("zone_name")),
+        ("reporting_area_counts", recent_, F.col("area_name")),
+        ("neighborhood_counts", recent_, F.col("neighborhood")),
+        ("zone_totals", every, F.col("zone_name")),
+    ]
+    entries = []
+    for name, condition, *labels in charts:
+        for label in labels:
+            condition = condition & label.isNotNull()
+        texts = [label.cast("string") for label in labels] + [F.lit(None).cast("string")] * (2 - len(labels))
+        entries.append(F.when(condition, F.struct(F.lit(name).alias("dataset"), texts[0].alias("label_1"), texts[1].alias("label_2"))))
+    flagged = joined.withColumns({"_faceted": passed, "_recent": F.coalesce(_is_recent(min_year), F.lit(False))})
+    return (flagged.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).groupBy("e.dataset", "e.label_1", "e.label_2")
+            .agg(F.count("*").cast("bigint").alias("incident_count")))

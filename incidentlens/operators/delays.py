@@ -74,7 +74,12 @@ def delay_histogram(rows: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     The bounded frequency table is gathered into one row so that the bounds,
     the bin of every value and the empty bins come from a single aggregate.
     """
-    values = delay_values(rows).agg(F.collect_list(F.struct("delay", "n")).alias("v"))
+    return histogram_of(delay_values(rows), bins)
+
+
+def histogram_of(delays: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The histogram of a frequency table (delay, n)."""
+    values = delays.agg(F.collect_list(F.struct("delay", "n")).alias("v"))
     xs = F.transform("v", lambda p: p["delay"].cast("double"))
     lo0, hi0 = F.array_min(xs), F.array_max(xs)
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
@@ -131,6 +136,15 @@ def delay_stats(rows: DataFrame) -> DataFrame:
     )
 
 
+def stats_of(delays: DataFrame) -> DataFrame:
+    """What :func:`delay_stats` returns, from a frequency table (delay, n)."""
+    return delays.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("delay_count"),
+        F.try_divide(F.sum(F.col("delay") * F.col("n")), F.sum("n")).cast("double").alias("mean_delay"),
+        F.percentile("delay", 0.5, F.col("n")).cast("double").alias("median_delay"),
+    )
+
+
 def zone_delay_stats(rows: DataFrame) -> DataFrame:
     """Per map zone: number of DELAYED delays, their mean and exact median.
 

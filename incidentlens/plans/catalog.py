@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.functions.geometry import geojson_coordinates, point_to_wkt
-from incidentlens.operators import changes, cleaning, dashboard, delays, ingest, profile, spatial
+from incidentlens.operators import changes, cleaning, dashboard, delays, ingest, profile, spatial, wide
 from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report
 from incidentlens.plans import enrichment as enrichment_plan
 from incidentlens.plans import ingestion as ingestion_plan
@@ -210,6 +210,11 @@ def typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(spark, data_dir)
 
 
+def full_store_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column of the wide store table is filled, once the table is written."""
+    return wide.fill_report(stored(wide.wide_store(read_store(spark, data_dir)), "wide-store"))
+
+
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned analysis table."""
     return _clean(spark, data_dir)

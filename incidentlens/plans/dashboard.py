@@ -1,61 +1,81 @@
-"""Every dashboard dataset for one set of facet selections, over one persisted joined table.
+"""Every dashboard dataset for one set of facet selections.
 
-The joined table is read by many small aggregates; persisting it once means
-the clean-and-join plan runs once per refresh, and each dataset is a lazy
-plan over the cached rows. Call ``release`` on the result when done.
+All counts come from one pass over the joined table and are stored; charts that
+are more than counts are derived from them where they can be. Only the option
+lists, the markers and the export read the joined rows again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from incidentlens.operators import dashboard, delays, spatial
+from incidentlens.session import stored
+
+# The charts' key columns, as name and type, in the order of their labels.
+KEYS = {
+    "faceted_total": [],
+    "crime_against_share": ["crime_against_category string"],
+    "offense_category_share": ["offense_category string"],
+    "daily_counts": ["series string", "day date"],
+    "delay_frequency": ["bin_start bigint"],
+    "daily_category_counts": ["day date", "crime_against_category string"],
+    "hourly_subcategory_counts": ["hour int", "offense_sub_category string"],
+    "zone_category_counts": ["zone_name string", "crime_against_category string"],
+    "subcategory_counts": ["offense_sub_category string"],
+    "description_counts": ["offense_code_description string"],
+    "zone_counts": ["zone_name string"],
+    "reporting_area_counts": ["area_name string"],
+    "neighborhood_counts": ["neighborhood string"],
+    "zone_totals": ["zone_name string"],
+}
 
 
 @dataclass
 class DashboardTables:
-    joined: DataFrame
+    """The datasets by name, and the stored counts that most of them come from."""
+
     tables: dict[str, DataFrame]
+    counts: DataFrame
 
-    def release(self) -> None:
-        self.joined.unpersist()
+
+def _numbered(counts: DataFrame, *order: str, name: str = "position") -> DataFrame:
+    return counts.withColumn(name, F.row_number().over(Window.orderBy(*map(F.expr, order))).cast("int"))
 
 
 def dashboard_tables(joined: DataFrame, zones: DataFrame,
                      selection: dashboard.FacetSelection = dashboard.ALL_VALUES) -> DashboardTables:
-    """Named datasets, each over its own row set (ALL, FACETED, RECENT or DELAYED)."""
-    cached = joined.persist(StorageLevel.MEMORY_AND_DISK)
-    faceted = dashboard.faceted(cached, selection)
-    recent = dashboard.recent(faceted)
-    totals = spatial.zone_totals(cached)
-    filled = spatial.zone_totals_filled(zones, totals)
-    daily = dashboard.daily_counts(recent)
-    tables = {
-        "facet_options": dashboard.facet_options(cached, selection),
-        "faceted_total": dashboard.faceted_total(faceted),
-        "crime_against_share": dashboard.crime_against_share(faceted),
-        "offense_category_share": dashboard.offense_category_share(faceted),
-        "daily_counts": daily,
+    """Named datasets over the ``joined`` table, which should be a stored one."""
+    counts = stored(dashboard.chart_counts(joined, selection), "chart-counts")
+    tables = {}
+    for name, keys in KEYS.items():
+        labels = [F.col(f"label_{n}").cast(key.split()[1]).alias(key.split()[0]) for n, key in enumerate(keys, 1)]
+        tables[name] = counts.where(F.col("dataset") == name).select(*labels, "incident_count")
+    total = tables["faceted_total"].agg(F.coalesce(F.sum("incident_count"), F.lit(0)).alias("incident_count"))
+    every = total.first()["incident_count"]
+    for name in ("crime_against_share", "offense_category_share"):
+        tables[name] = tables[name].withColumn("share", F.col("incident_count") / F.lit(every))
+    for name in ("subcategory_counts", "description_counts"):
+        tables[name] = _numbered(tables[name], KEYS[name][0].split()[0])
+    order = ["-incident_count", "neighborhood"]
+    top = tables.pop("neighborhood_counts").orderBy(*map(F.expr, order)).limit(dashboard.TOP_NEIGHBORHOODS)
+    daily, delay_counts = tables["daily_counts"], tables["delay_frequency"].toDF("delay", "n")
+    recent = dashboard.recent_incidents(joined, selection)
+    filled = spatial.zone_totals_filled(zones, tables["zone_totals"])
+    tables |= {
+        "faceted_total": total,
+        "top_neighborhoods": _numbered(top, *order, name="rank"),
         "rolling_daily_average": dashboard.rolling_daily_average(daily),
-        "date_extent": dashboard.date_extent(recent),
-        "daily_category_counts": dashboard.daily_category_counts(recent),
-        "hourly_subcategory_counts": dashboard.hourly_subcategory_counts(recent),
-        "subcategory_counts": dashboard.subcategory_counts(recent),
-        "description_counts": dashboard.description_counts(recent),
-        "zone_category_counts": dashboard.zone_category_counts(recent),
-        "zone_counts": dashboard.zone_counts(recent),
-        "reporting_area_counts": dashboard.reporting_area_counts(recent),
-        "top_neighborhoods": dashboard.top_neighborhoods(recent),
-        "marker_points": dashboard.marker_points(recent),
-        "delay_frequency": delays.delay_frequency(recent),
-        "delay_histogram": delays.delay_histogram(recent),
-        "delay_stats": delays.delay_stats(recent),
-        "export": delays.with_report_delay(recent),
-        "zone_totals": totals,
+        "date_extent": daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")),
+        "delay_histogram": delays.histogram_of(delay_counts),
+        "delay_stats": delays.stats_of(delay_counts),
         "zone_totals_filled": filled,
         "choropleth_classes": spatial.choropleth_classes(filled),
+        "facet_options": dashboard.facet_options(joined, selection),
+        "marker_points": dashboard.marker_points(recent),
+        "export": delays.with_report_delay(recent),
     }
-    return DashboardTables(cached, tables)
+    return DashboardTables(tables, counts)

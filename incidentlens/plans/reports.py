@@ -16,23 +16,6 @@ from incidentlens.plans.ingestion import IngestionJobResult
 from incidentlens.session import written
 from incidentlens.sources.csv import export_filtered
 
-# The counts of a dashboard refresh with the columns that label them.
-COUNTED = {
-    "faceted_total": [],
-    "crime_against_share": ["crime_against_category"],
-    "offense_category_share": ["offense_category"],
-    "daily_counts": ["series", "day"],
-    "delay_frequency": ["bin_start"],
-    "daily_category_counts": ["day", "crime_against_category"],
-    "hourly_subcategory_counts": ["hour", "offense_sub_category"],
-    "zone_category_counts": ["zone_name", "crime_against_category"],
-    "subcategory_counts": ["offense_sub_category"],
-    "description_counts": ["offense_code_description"],
-    "zone_counts": ["zone_name"],
-    "reporting_area_counts": ["area_name"],
-    "top_neighborhoods": ["neighborhood"],
-    "zone_totals_filled": ["zone_id"],
-}
 # Tables of a refresh that are more than counts, each written to a folder of its name.
 WRITTEN = ["facet_options", "rolling_daily_average", "date_extent", "delay_histogram", "delay_stats", "choropleth_classes", "marker_points"]
 
@@ -40,20 +23,22 @@ WRITTEN = ["facet_options", "rolling_daily_average", "date_extent", "delay_histo
 def refresh_dashboard(joined: DataFrame, zones: DataFrame, folder: str, selection: FacetSelection = ALL_VALUES) -> DataFrame:
     """Writes every dashboard table below the new ``folder`` and returns all counts as one table.
 
-    ``joined`` should be a stored table, as every result reads it.
+    ``joined`` should be a stored table. Its counts come from one pass over it.
     """
     refresh = dashboard_tables(joined, zones, selection)
     for name in WRITTEN:
         refresh.tables[name].write.parquet(f"{folder}/{name}")
     export_filtered(refresh.tables["export"], f"{folder}/filtered_csv")
-    counts = []
-    for name, keys in COUNTED.items():
-        labels = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
-        counts.append(refresh.tables[name].select(
-            F.lit(name).alias("dataset"), labels[0].alias("label_1"), labels[1].alias("label_2"), "incident_count"))
-    result = written(reduce(DataFrame.unionByName, counts), f"{folder}/counts")
-    refresh.release()
-    return result
+    nothing = F.lit(None).cast("string")
+    found = {
+        "faceted_total": [nothing, nothing],
+        "top_neighborhoods": [F.col("neighborhood"), nothing],
+        "zone_totals_filled": [F.col("zone_id").cast("string"), nothing],
+    }
+    others = refresh.counts.where(~F.col("dataset").isin("faceted_total", "neighborhood_counts", "zone_totals"))
+    parts = [refresh.tables[name].select(F.lit(name).alias("dataset"), first.alias("label_1"), second.alias("label_2"), "incident_count")
+             for name, (first, second) in found.items()]
+    return written(reduce(DataFrame.unionByName, parts, others), f"{folder}/counts")
 
 
 def _figures(rows: DataFrame, stage: Column, metrics: dict[str, Column], label: Column | None = None) -> DataFrame:

@@ -24,22 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Tables of fewer splits than this are small enough to be dealt out anew.
+NARROW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer partitions than the session's parallelism.
+    """Spreads a scan of very few splits over every core.
 
     A table written as a single row group is read by one task whatever the
     split size. Parsing JSON bodies and record maps costs far more than
-    moving the raw rows, so such a narrow scan is dealt round-robin over
-    every core first. A scan of a large table already has at least as many
-    splits as cores and is returned as it is, without a shuffle.
+    moving the raw rows, so such a scan is dealt round-robin first. A table of
+    ``NARROW_SPLITS`` splits or more is returned as it is, without a shuffle,
+    even on a cluster with more cores than that.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot inspect splits.
-        return df
-    return df.repartition(parallelism) if splits < parallelism else df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < min(parallelism, NARROW_SPLITS) else df
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

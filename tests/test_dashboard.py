@@ -131,9 +131,8 @@ def test_dashboard_bundle_matches_single_datasets(spark, small_dir):
     from incidentlens.plans.dashboard import dashboard_tables
     from incidentlens.sources.tables import read_zones
 
-    bundle = dashboard_tables(catalog.zone_join(spark, small_dir), read_zones(spark, small_dir))
-    try:
-        for name in ("zone_counts", "delay_stats", "top_neighborhoods", "choropleth_classes"):
-            assert sorted(bundle.tables[name].collect()) == sorted(getattr(catalog, name)(spark, small_dir).collect())
-    finally:
-        bundle.release()
+    tables = dashboard_tables(catalog.zone_join(spark, small_dir), read_zones(spark, small_dir)).tables
+    rows = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+    assert len(tables) == 23
+    for name in tables.keys() - {"export"}:
+        assert rows(tables[name]) == rows(getattr(catalog, name)(spark, small_dir)), name
