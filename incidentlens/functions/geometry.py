@@ -3,17 +3,39 @@
 Spark has no enabled geometry type, so a point is ``STRUCT<x DOUBLE, y DOUBLE>``
 (x = longitude, y = latitude) and a multipolygon is
 ``ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>``: part, ring, vertex, [x, y].
+
+A column names its coordinate system in its metadata, which Parquet keeps. One
+without a tag holds longitude and latitude in degrees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MULTIPOLYGON_TYPE = "array<array<array<array<double>>>>"
 POLYGON_TYPE = "array<array<array<double>>>"
 
 
+# EPSG code of longitude and latitude in degrees.
+WGS84_SRID = 4326
+
+
+def srid_tag(srid: int) -> dict[str, int]:
+    """Metadata for a column in the coordinate system with this EPSG code."""
+    return {"srid": srid}
+
+
+def with_srid(df: DataFrame, column: str, srid: int) -> DataFrame:
+    """Tags a column as being in a coordinate system; its values stay as they are."""
+    return df.withMetadata(column, df.schema[column].metadata | srid_tag(srid))
+
+
+def srid_of(df: DataFrame, column: str) -> int:
+    """The coordinate system that a column is tagged with."""
+    return df.schema[column].metadata.get("srid", WGS84_SRID)
+
+
 def make_point(lon: Column, lat: Column) -> Column:
     return F.struct(lon.alias("x"), lat.alias("y"))
 

@@ -10,11 +10,10 @@ boolean expression over the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.functions.geometry import WGS84_SRID, srid_tag
 from incidentlens.functions.names import normalize_name_column, rename_columns
 from incidentlens.functions.timestamps import parse_timestamp, repair_datetime, whole_seconds
 
@@ -124,8 +123,8 @@ def _screened(typed: DataFrame) -> DataFrame:
 def _finish(rows: DataFrame) -> DataFrame:
     return rows.select(
         *[
-            F.col("_lon").alias("longitude") if c == "longitude"
-            else F.col("_lat").alias("latitude") if c == "latitude"
+            F.col("_lon").alias("longitude", metadata=srid_tag(WGS84_SRID)) if c == "longitude"
+            else F.col("_lat").alias("latitude", metadata=srid_tag(WGS84_SRID)) if c == "latitude"
             else whole_seconds(F.col("offense_date")).alias("offense_date") if c == "offense_date"
             else F.col(c)
             for c in CLEAN_COLUMNS
@@ -193,28 +192,3 @@ def normalize_column_names(store: DataFrame) -> DataFrame:
     """Every distinct raw field name in the store with its clean column name."""
     names = store.select(F.explode(F.map_keys("record")).alias("raw_name")).distinct()
     return names.withColumn("clean_name", normalize_name_column(F.col("raw_name")))
-
-
-@dataclass
-class CleaningReport:
-    """The clean table and the quality metrics reported alongside it."""
-
-    clean: DataFrame
-    duplicates: DataFrame
-    categories: DataFrame
-    datetimes: DataFrame
-
-    @property
-    def columns(self) -> list[str]:
-        return self.clean.columns
-
-
-def clean_with_report(store: DataFrame) -> CleaningReport:
-    """Type and clean a store, returning the table and its lazily computed metrics."""
-    typed = typed_incidents(store)
-    return CleaningReport(
-        clean=clean_incidents(typed),
-        duplicates=duplicate_report(typed),
-        categories=category_audit(typed),
-        datetimes=datetime_validity(store),
-    )

@@ -37,10 +37,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.functions.geometry import geojson_coordinates, make_point
-
-# EPSG code of longitude/latitude degrees, the coordinate system of both inputs.
-WGS84_SRID = 4326
+from incidentlens.functions.geometry import geojson_coordinates, make_point, srid_of, srid_tag
 
 # Cells along the longer side of the largest zone's bounding box.
 CELLS_PER_SIDE = 4
@@ -98,7 +95,7 @@ def zone_geometry(zones: DataFrame, check_not_empty: bool = True) -> DataFrame:
             F.col("name").alias("zone_name"),
             F.col("area_name"),
             F.col("geometry_type"),
-            coords.alias("coordinates"),
+            coords.alias("coordinates", metadata=srid_tag(srid_of(zones, "geometry"))),
         )
         .withColumn("part_count", F.size("coordinates"))
         .withColumn("ring_count", F.aggregate("coordinates", F.lit(0), lambda acc, p: acc + F.size(p)))
@@ -251,8 +248,7 @@ def grid_for_join(geometry: DataFrame, cell_size: float | None = None,
 
 
 def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", lat: str = "latitude",
-              cell_size: float | None = None, points_srid: int = WGS84_SRID,
-              zones_srid: int = WGS84_SRID, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+              cell_size: float | None = None, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
               hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """Left join of points to every zone that strictly contains them.
 
@@ -265,7 +261,7 @@ def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", la
     those stay where they are and meet a broadcast of their cells' grid rows,
     when that measured slice fits the broadcast limit.
     """
-    check_srid(points_srid, zones_srid)
+    check_srid(srid_of(points, lon), srid_of(geometry, "coordinates"))
     grid, size, _, fits = grid_for_join(geometry, cell_size, broadcast_limit_bytes)
     grid = grid.select(
         F.col("cx").alias("_gx"), F.col("cy").alias("_gy"),
@@ -282,7 +278,7 @@ def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", la
         joined = _split_hot_cells(keyed, grid, cond, hot_cell_rows, broadcast_limit_bytes)
     return joined.select(
         *points.columns,
-        make_point(F.col(lon), F.col(lat)).alias("geometry"),
+        make_point(F.col(lon), F.col(lat)).alias("geometry", metadata=srid_tag(srid_of(points, lon))),
         *JOIN_ZONE_COLUMNS,
     )
 

@@ -216,8 +216,8 @@ def full_store_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned analysis table."""
-    return _clean(spark, data_dir)
+    """The cleaned analysis table, written with the reports on its quality beside it."""
+    return ingestion_plan.clean_store(read_store(spark, data_dir), f"{new_work_dir(spark, 'cleaning')}/clean").clean
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +483,7 @@ def publish_clean(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_D
                   table: str = "clean_incidents", jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
     """The clean table published to a SQL database and read back."""
     jdbc.publish_table(stored(_clean(spark, data_dir), "clean"), jdbc_url, table, driver=jdbc_driver)
-    return ingestion_plan.conform_clean(jdbc.read_published(spark, jdbc_url, table, driver=jdbc_driver))
+    return ingestion_plan.conform_clean(jdbc.read_published(spark, jdbc_url, table, driver=jdbc_driver, split_by="offense_date"))
 
 
 def publish_joined(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_DB_URL,
@@ -494,8 +494,8 @@ def publish_joined(spark: SparkSession, data_dir: str, jdbc_url: str = EMBEDDED_
 
 # The two daily jobs ------------------------------------------------------------------
 
-def _run_ingestion_job(spark: SparkSession, data_dir: str, today: dt.date, jdbc_url: str,
-                       jdbc_driver: str | None) -> ingestion_plan.IngestionJobResult:
+def _run_ingestion_job(spark: SparkSession, data_dir: str, today: dt.date, jdbc_url: str | None = None,
+                       jdbc_driver: str | None = None) -> ingestion_plan.IngestionJobResult:
     work = new_work_dir(spark, "ingestion")
     return ingestion_plan.ingestion_job(
         read_store(spark, data_dir), read_feed(spark, data_dir), f"{work}/store", today,
@@ -512,7 +512,7 @@ def ingestion_job(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DAT
 def enrichment_job(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE,
                    jdbc_url: str = EMBEDDED_DB_URL, jdbc_driver: str | None = EMBEDDED_DB_DRIVER) -> DataFrame:
     """The joined table of a daily enrichment run over the clean table the ingestion run wrote."""
-    clean = _run_ingestion_job(spark, data_dir, today, jdbc_url, jdbc_driver).clean
+    clean = _run_ingestion_job(spark, data_dir, today).clean
     result = enrichment_plan.enrichment_job(
         clean, read_zones(spark, data_dir), new_work_dir(spark, "enrichment"),
         jdbc_url=jdbc_url, jdbc_driver=jdbc_driver,

@@ -54,7 +54,7 @@ def daily_run_report(ingestion: IngestionJobResult, enrichment: EnrichmentJobRes
         return {n: F.col(n) for n in names}
 
     later = table_profile({"zones": zone_geometry(zones), "joined": enrichment.joined})
-    profile = ingestion.profile.where(F.col("stage") != "store").unionByName(later)
+    profile = ingestion.cleaning.profile.where(F.col("stage") != "store").unionByName(later)
     parts = [
         _figures(ingestion.ingest.stats, F.lit("ingest"), columns("new_records", "start_date", "end_date")),
         _figures(profile, F.col("stage"), columns("row_count", "column_count") | {"columns": F.array_join("columns", ", ")}),

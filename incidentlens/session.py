@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes. Timestamps in the data are wall-clock values with
 # no zone; pinning the session zone keeps the few zone-aware conversions exact.
@@ -72,3 +73,10 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """Writes a frame to the new folder ``path`` and reads it back."""
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_and_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Like :func:`written`, and how many rows it wrote, counted as they pass."""
+    seen = Observation()
+    back = written(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return back, seen.get["rows"]

@@ -104,3 +104,13 @@ def test_export_keeps_every_delay_and_follows_the_selection(spark, small_dir):
     one = catalog.export_filtered(spark, small_dir, FacetSelection(precinct=["NORTH"])).collect()
     assert one and {r.precinct for r in one} == {"NORTH"}
     assert len(one) < len(rows)
+
+
+def test_published_table_is_read_over_several_connections(spark):
+    days = [dt.datetime(2025, 1, 1 + n % 28, n % 24) for n in range(200)] + [None, None]
+    rows = spark.createDataFrame(list(enumerate(days)), "n int, offense_date timestamp_ntz")
+    jdbc.publish_table(rows, catalog.EMBEDDED_DB_URL, "split_rows", driver=catalog.EMBEDDED_DB_DRIVER)
+    read = lambda by: jdbc.read_published(spark, catalog.EMBEDDED_DB_URL, "split_rows", driver=catalog.EMBEDDED_DB_DRIVER, split_by=by)
+    assert read("offense_date").rdd.getNumPartitions() == 8
+    assert sorted(tuple(r) for r in read("offense_date").select("N").collect()) == [(n,) for n in range(202)]
+    assert read("offense_date").schema == read(None).schema

@@ -8,7 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from incidentlens.functions.geometry import srid_of, with_srid
 from incidentlens.operators import spatial
+from incidentlens.plans.enrichment import enrichment_job
+from incidentlens.session import new_work_dir, stored
+from incidentlens.sources.store import path_exists
 
 ZONES_SCHEMA = (
     "zone_id bigint, name string, area_name string, tract string, geoid string, land_area bigint, "
@@ -118,8 +122,18 @@ def test_no_zones_fails(spark):
 
 def test_coordinate_systems_must_agree(spark):
     geometry = spatial.zone_geometry(make_zones(spark))
+    points = _points(spark, [(1.0, 1.0)])
     with pytest.raises(spatial.CoordinateSystemMismatch):
-        spatial.zone_join(_points(spark, [(1.0, 1.0)]), geometry, points_srid=4326, zones_srid=3857)
+        spatial.zone_join(with_srid(points, "longitude", 3857), geometry)
+    assert srid_of(stored(spatial.zone_join(points, geometry), "joined"), "geometry") == 4326
+
+
+def test_enrichment_refuses_zones_in_another_coordinate_system(spark):
+    zones = stored(with_srid(make_zones(spark), "geometry", 3857), "zones")
+    work = new_work_dir(spark, "enrichment")
+    with pytest.raises(spatial.CoordinateSystemMismatch):
+        enrichment_job(_points(spark, [(1.0, 1.0)]), zones, work)
+    assert not path_exists(spark, work)
 
 
 @pytest.mark.parametrize("cell_size", [None, 0.25, 3.0])
