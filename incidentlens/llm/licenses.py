@@ -162,8 +162,8 @@ def license_scan(docs: DataFrame, notices=None) -> DataFrame:
 
     Columns: doc_id, n_words, n_base (places of a phrase), first_word and
     last_word (their smallest and largest start, null without one),
-    base_labels (of phrases), labels (of names and of notices without a name;
-    distinct, sorted and joined by commas) and score: the largest share of a
+    base_labels (of phrases), labels (these, and those of names and of notices
+    without a name; distinct, sorted and joined by commas) and score: the largest share of a
     notice that was found, and at least 0.5 where a phrase or name stands. Null and empty texts have no words and no
     labels. Repeated rows each get their own result.
     """
@@ -177,5 +177,5 @@ def license_scan(docs: DataFrame, notices=None) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         text(F.col("phrase_labels")).alias("base_labels"),
-        text(F.concat("names", F.coalesce(_best(F.col("spans"))["label"], none))).alias("labels"),
+        text(F.concat("phrase_labels", "names", F.coalesce(_best(F.col("spans"))["label"], none))).alias("labels"),
         F.greatest(F.coalesce("share", F.lit(0.0)), F.when((F.size("places") > 0) | (F.size("names") > 0), 0.5).otherwise(0.0)).alias("score"))
