@@ -87,17 +87,23 @@ def coordinate(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
 
 
-def _survives(df: DataFrame) -> Column:
-    """Row-local rules applied after duplicate removal and the placeholder screen."""
+def _has_place() -> Column:
     lon, lat = F.col("_lon"), F.col("_lat")
     not_masked = F.col("latitude").isNull() | ~F.col("latitude").isin(MASKED_LATITUDES)
-    complete = lon.isNotNull() & lat.isNotNull()
+    return not_masked & lon.isNotNull() & lat.isNotNull() & ~((lon == F.lit(0.0)) & (lat == F.lit(0.0)))
+
+
+def _is_complete_crime() -> Column:
+    complete = ~F.col("crime_against_category").eqNullSafe(F.lit(NOT_A_CRIME))
     for c in CLEAN_COLUMNS:
         if c not in ("longitude", "latitude"):
             complete = complete & F.col(c).isNotNull()
-    crime = ~F.col("crime_against_category").eqNullSafe(F.lit(NOT_A_CRIME))
-    not_zero = ~((lon == F.lit(0.0)) & (lat == F.lit(0.0)))
-    return not_masked & complete & crime & not_zero
+    return complete
+
+
+def _survives() -> Column:
+    """Row-local rules applied after duplicate removal and the placeholder screen."""
+    return _has_place() & _is_complete_crime()
 
 
 def _screened(typed: DataFrame) -> DataFrame:
@@ -135,7 +141,12 @@ def _finish(rows: DataFrame) -> DataFrame:
 def clean_incidents(typed: DataFrame) -> DataFrame:
     """The analysis table: one row per surviving incident, fourteen clean columns."""
     screened = _screened(typed)
-    return _finish(screened.where(_survives(screened)))
+    return _finish(screened.where(_survives()))
+
+
+def unplaced_incidents(typed: DataFrame) -> DataFrame:
+    """Incidents that cleaning drops only because their coordinates are masked, missing, not numbers or both zero."""
+    return _finish(_screened(typed).where(_is_complete_crime() & ~F.coalesce(_has_place(), F.lit(False))))
 
 
 def category_audit(typed: DataFrame) -> DataFrame:
@@ -146,7 +157,7 @@ def category_audit(typed: DataFrame) -> DataFrame:
         .groupBy(F.col("crime_against_category").alias("category"))
         .agg(
             F.count("*").alias("before_count"),
-            F.count_if(_survives(screened)).alias("after_count"),
+            F.count_if(_survives()).alias("after_count"),
         )
     )
 

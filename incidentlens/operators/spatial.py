@@ -8,14 +8,17 @@ row with null zone columns; points in overlapping zones get one row per zone.
 Plan. Catalyst has no spatial index, so the join is written as an equi-join
 on a grid cell plus an exact test:
 
-* Every zone's bounding box is cut into square cells. The cell size comes from
-  the largest zone, so no zone covers more than ``(CELLS_PER_SIDE + 1)**2``
-  cells and the grid grows linearly with the number of zones.
-* For each (zone, cell) the grid keeps only the ring edges whose y-range
-  reaches the cell's row. A horizontal ray from a point crosses only edges
-  that span the point's y, and an edge that holds the point spans it too, so
-  the filtered edges decide the test exactly while each candidate checks a
-  handful of edges instead of the whole outline.
+* Every zone's bounding box is cut into square cells. Their size suits the
+  typical zone; a few very large zones just have more cells, unless the whole
+  grid would pass a bound that grows with the number of zones.
+* In a cell that no edge of a zone touches, all points are inside or all are
+  outside. The grid marks the first kind and leaves out the second, so points
+  well within a large zone never meet its outline.
+* For other cells the grid keeps only the ring edges whose y-range reaches the
+  cell's row. A horizontal ray from a point crosses only edges that span the
+  point's y, and an edge that holds the point spans it too, so the filtered
+  edges decide the test exactly while each candidate checks a handful of edges
+  instead of the whole outline.
 * Each point computes its own cell and joins the grid on it; the containment
   test runs inside the join condition, so a left outer join gives the
   "keep unmatched points" rule directly.
@@ -23,7 +26,7 @@ on a grid cell plus an exact test:
 The grid is derived from the zones alone. One aggregate over the zones gives
 their count, the cell size and a proven upper bound on the grid's size
 (zones times cells per zone, edges times the cells they can be copied to).
-The grid is broadcast only when that bound is under
+The grid is broadcast only when that bound, or else its measured size, is under
 ``broadcast_limit_bytes``; the join then needs no shuffle of the incidents
 at all. Past the bound it is an ordinary shuffled equi-join on the cell,
 where adaptive execution splits cells that hold many points.
@@ -39,9 +42,12 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.geometry import geojson_coordinates, make_point, srid_of, srid_tag
 
-# Cells along the longer side of the largest zone's bounding box.
+# Cells along the longer side of a typical zone's bounding box.
 CELLS_PER_SIDE = 4
 
+# Most cells of the grid: a fixed number, and so many more for each zone.
+GRID_CELLS, CELLS_PER_ZONE = 16_384, 64
+
 # Largest grid (in estimated bytes) that is broadcast to every task.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -128,37 +134,40 @@ def zone_edges(geometry: DataFrame) -> DataFrame:
 
 
 def zone_extent_stats(geometry: DataFrame) -> dict:
-    """One small aggregate over the zones: count, largest bounding-box side, total vertices."""
+    """One small aggregate over the zones: their number, the typical longer side, and sums that bound a grid's size."""
     pts = F.flatten(F.flatten(F.col("coordinates")))
     xs = F.transform(pts, lambda p: p[0])
     ys = F.transform(pts, lambda p: p[1])
-    extent = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-    row = geometry.agg(
+    boxes = geometry.select((F.array_max(xs) - F.array_min(xs)).alias("w"), (F.array_max(ys) - F.array_min(ys)).alias("h"), "vertex_count")
+    area, sides = F.col("w") * F.col("h"), F.col("w") + F.col("h")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return boxes.agg(
         F.count("*").alias("zones"),
-        F.max(extent).alias("extent"),
-        F.coalesce(F.sum("vertex_count"), F.lit(0)).alias("vertices"),
-    ).first()
-    return row.asDict()
+        F.percentile_approx(F.greatest("w", "h"), 0.5).alias("extent"),
+        total(area).alias("area"), total(sides).alias("sides"),
+        total("vertex_count").alias("vertices"),
+        total(F.col("vertex_count") * area).alias("vertex_area"), total(F.col("vertex_count") * sides).alias("vertex_sides"),
+    ).first().asDict()
 
 
-def _cell_size(extent, cells_per_side: int = CELLS_PER_SIDE) -> float:
-    if extent is None or extent <= 0:
-        return 1.0
-    return float(extent) / cells_per_side
+def _cells_bound(number: float, area: float, sides: float, size: float) -> float:
+    """Most cells of boxes with these sums: a box reaches at most side / size + 2 cells each way."""
+    return area / size**2 + 2 * sides / size + 4 * number
 
 
-def grid_size_bound(stats: dict, cell_size: float) -> int:
-    """Upper bound, in bytes, of the grid built with ``cell_size``.
+def _cell_size(stats: dict) -> float:
+    """A quarter of the typical zone, doubled until the grid has few enough cells."""
+    size = float(stats["extent"] or 0) / CELLS_PER_SIDE or 1.0
+    while _cells_bound(stats["zones"], stats["area"], stats["sides"], size) > GRID_CELLS + CELLS_PER_ZONE * stats["zones"]:
+        size *= 2
+    return size
 
-    A zone spans at most ``s = extent / cell_size + 1`` cells per side, so it
-    has at most ``s * s`` grid rows, and each edge is copied into at most
-    ``s`` rows of at most ``s`` cells.
-    """
-    extent = stats["extent"] or 0.0
-    side = int(extent / cell_size) + 2
-    rows = stats["zones"] * side * side
-    edges = stats["vertices"] * side * side
-    return rows * _ROW_BYTES + edges * _EDGE_BYTES
+
+def grid_size_bound(stats: dict, cell_size: float) -> int:
+    """Upper bound, in bytes, of the grid built with ``cell_size``, if every cell kept all edges of its zone."""
+    rows = _cells_bound(stats["zones"], stats["area"], stats["sides"], cell_size)
+    edges = _cells_bound(stats["vertices"], stats["vertex_area"], stats["vertex_sides"], cell_size)
+    return int(rows * _ROW_BYTES + edges * _EDGE_BYTES)
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -166,10 +175,11 @@ def _cell(v: Column, size: float) -> Column:
 
 
 def zone_grid(geometry: DataFrame, cell_size: float) -> DataFrame:
-    """One row per (zone, cell) of the zone's bounding box, with the ring edges in that cell's row.
+    """One row per (zone, cell) that may hold points of the zone, with the ring edges in that cell's row.
 
     Columns: cx, cy, zone_id, zone_name, area_name and ``rings``, an array of
-    (part, hole, edges) for the rings that have an edge spanning the row.
+    (part, hole, edges) for the rings that have an edge spanning the row. It is
+    empty where the whole cell lies in the zone.
     """
     edges = zone_edges(geometry)
     bbox = edges.groupBy("zone_id").agg(
@@ -194,8 +204,13 @@ def zone_grid(geometry: DataFrame, cell_size: float) -> DataFrame:
         F.collect_list(F.struct("part", (F.col("ring") > 0).alias("hole"), "edges")).alias("rings")
     )
     labels = geometry.select("zone_id", "zone_name", "area_name")
+    spans = lambda e: F.col("cx").between(_cell(F.least(e["x1"], e["x2"]), cell_size), _cell(F.greatest(e["x1"], e["x2"]), cell_size))
+    outlined = F.exists("rings", lambda r: F.exists(r["edges"], spans))
+    centre = [(F.col(c) + 0.5) * cell_size for c in ("cx", "cy")]
     return (
-        cells.join(rings, ["zone_id", "cy"], "inner")
+        cells.join(rings, ["zone_id", "cy"], "inner").withColumn("outlined", outlined)
+        .where(F.col("outlined") | strictly_inside(*centre, F.col("rings")))
+        .withColumn("rings", F.when(F.col("outlined"), F.col("rings")).otherwise(F.slice("rings", 1, 0)))
         .join(labels, "zone_id")
         .select("cx", "cy", "zone_id", "zone_name", "area_name", "rings")
     )
@@ -231,6 +246,13 @@ def strictly_inside(px: Column, py: Column, rings: Column) -> Column:
     return ~on_boundary & in_part
 
 
+def grid_bytes(grid: DataFrame, rings: str) -> int:
+    """The estimated size of a grid, from its rows and the edges they keep."""
+    edges = F.aggregate(rings, F.lit(0), lambda n, r: n + F.size(r["edges"]))
+    found = grid.agg(F.count("*").alias("rows"), F.coalesce(F.sum(edges), F.lit(0)).alias("edges")).first()
+    return found["rows"] * _ROW_BYTES + found["edges"] * _EDGE_BYTES
+
+
 def grid_for_join(geometry: DataFrame, cell_size: float | None = None,
                   broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, float, dict, bool]:
     """The zone grid, its cell size and zone statistics, and whether its size bound allows a broadcast.
@@ -241,9 +263,9 @@ def grid_for_join(geometry: DataFrame, cell_size: float | None = None,
     stats = zone_extent_stats(geometry)
     if stats["zones"] == 0:
         raise NoZonesError("the zone input has no rows")
-    size = cell_size or _cell_size(stats["extent"])
+    size = cell_size or _cell_size(stats)
     grid = zone_grid(geometry, size)
-    fits = grid_size_bound(stats, size) <= broadcast_limit_bytes
+    fits = grid_size_bound(stats, size) <= broadcast_limit_bytes or grid_bytes(grid, "rings") <= broadcast_limit_bytes
     return grid, size, stats, fits
 
 
@@ -270,7 +292,7 @@ def zone_join(points: DataFrame, geometry: DataFrame, lon: str = "longitude", la
     keyed = points.withColumns({"_px": _cell(F.col(lon), size), "_py": _cell(F.col(lat), size)})
     cond = (
         (F.col("_px") == F.col("_gx")) & (F.col("_py") == F.col("_gy"))
-        & strictly_inside(F.col(lon), F.col(lat), F.col("_rings"))
+        & ((F.size("_rings") == 0) | strictly_inside(F.col(lon), F.col(lat), F.col("_rings")))
     )
     if fits:
         joined = keyed.join(F.broadcast(grid), cond, "left")
@@ -291,12 +313,7 @@ def _split_hot_cells(keyed: DataFrame, grid: DataFrame, cond: Column, hot_cell_r
     )
     hot_grid = grid.join(F.broadcast(hot.select(F.col("_px").alias("_gx"), F.col("_py").alias("_gy"))),
                          ["_gx", "_gy"], "left_semi")
-    measured = hot_grid.agg(
-        F.count("*").alias("rows"),
-        F.coalesce(F.sum(F.aggregate("_rings", F.lit(0), lambda acc, r: acc + F.size(r["edges"]))), F.lit(0))
-        .alias("edges"),
-    ).first()
-    if measured["rows"] == 0 or measured["rows"] * _ROW_BYTES + measured["edges"] * _EDGE_BYTES > broadcast_limit_bytes:
+    if not 0 < grid_bytes(hot_grid, "_rings") <= broadcast_limit_bytes:
         return keyed.join(grid, cond, "left")
     hot_points = keyed.join(F.broadcast(hot), ["_px", "_py"], "left_semi")
     cold_points = keyed.join(F.broadcast(hot), ["_px", "_py"], "left_anti")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.functions.geometry import geojson_coordinates, point_to_wkt
-from incidentlens.operators import changes, cleaning, dashboard, delays, ingest, profile, spatial, wide
+from incidentlens.operators import changes, cleaning, dashboard, delays, ingest, labels, profile, spatial, tiles, trends, wide
 from incidentlens.operators.upsert import collapsed_offenses as collapsed_offense_report
 from incidentlens.plans import enrichment as enrichment_plan
 from incidentlens.plans import ingestion as ingestion_plan
@@ -48,6 +48,9 @@ RUN_DATES = (dt.date(2025, 11, 5), dt.date(2025, 11, 6), dt.date(2025, 12, 1), A
 # The dashboard selection refreshed by default.
 TWO_PRECINCTS = dashboard.FacetSelection(precinct=["NORTH", "WEST"])
 
+# Date that the late-report estimate looks back from by default.
+NOWCAST_DATE = dt.date(2025, 10, 20)
+
 # Lookback window of the lookback variant of the incremental ingest, in days.
 LOOKBACK_DAYS = 30
 
@@ -461,6 +464,39 @@ def dashboard_refresh(spark: SparkSession, data_dir: str,
                                      new_work_dir(spark, "dashboard"), selection)
 
 
+# Estimates, alerts and map tiles ----------------------------------------------------
+
+def report_nowcast(spark: SparkSession, data_dir: str, as_of: dt.date = NOWCAST_DATE) -> DataFrame:
+    """The latest days' incidents as reported by ``as_of``, and as expected once all reports are in."""
+    return trends.report_nowcast(_clean(spark, data_dir), as_of)
+
+
+def surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more incidents of a category in a zone than in the four weeks before."""
+    return trends.surge_days(_recent(spark, data_dir))
+
+
+def zone_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's incidents, with its share of those that have no usable place."""
+    typed = _typed(spark, data_dir)
+    return trends.zone_estimates(read_zones(spark, data_dir), stored(_joined(spark, data_dir), "joined"), cleaning.unplaced_incidents(typed))
+
+
+def unified_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label of each spelling in the clean table, which is written with every spelling replaced."""
+    clean = stored(_clean(spark, data_dir), "clean")
+    spellings = stored(labels.unified_labels(clean), "spellings")
+    stored(labels.with_unified_labels(clean, spellings), "unified-clean")
+    return spellings
+
+
+def marker_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent incidents' markers merged into small squares for every zoom level, written by tile."""
+    path = f"{new_work_dir(spark, 'tiles')}/squares"
+    tiles.write_tiles(tiles.marker_tiles(marker_points(spark, data_dir)), path)
+    return spark.read.parquet(path).select(*tiles.COLUMNS)
+
+
 # Exports and published tables ---------------------------------------------------------
 
 def export_filtered(spark: SparkSession, data_dir: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 
 import pytest
@@ -152,6 +153,28 @@ def test_matches_brute_force_on_grid_points(spark, cell_size):
         assert got[f"P{i}"] == expected, (x, y)
 
 
+def test_a_zone_around_all_others_adds_no_outlines(spark):
+    draw = random.Random(5)
+    # Invented map: a hundred small squares, and a many-cornered ring far around them.
+    boxes = [(n, f"z{n}", square(n % 10, n // 10, n % 10 + 1, n // 10 + 1)) for n in range(100)]
+    ring = [[5 + 15 * math.cos(a / 50), 5 + 15 * math.sin(a / 50)] for a in range(315)]
+    schema = "zone_id long, name string, area_name string, geometry_type string, geometry string"
+    zones = spark.createDataFrame([(n, name, None, "Polygon", json.dumps({"type": "Polygon", "coordinates": [r]}))
+                                   for n, name, r in [*boxes, (100, "city", [*ring, ring[0]])]], schema)
+    points = [(draw.uniform(0, 10), draw.uniform(0, 10)) for _ in range(200)]
+
+    def edges(zones):
+        geometry = spatial.zone_geometry(zones)
+        size = spatial.grid_for_join(geometry)[1]
+        outlines = F.aggregate("rings", F.lit(0), lambda n, r: n + F.size(r["edges"]))
+        kept = {(r.cx, r.cy): r.n for r in spatial.zone_grid(geometry, size).groupBy("cx", "cy").agg(F.sum(outlines).alias("n")).collect()}
+        return sum(kept.get((math.floor(x / size), math.floor(y / size)), 0) for x, y in points)
+
+    assert edges(zones) == edges(zones.where("zone_id < 100"))
+    found = _assignments(spatial.zone_join(_points(spark, points), spatial.zone_geometry(zones)))
+    assert all(found[f"P{i}"] == [int(x) + 10 * int(y), 100] for i, (x, y) in enumerate(points))
+
+
 def test_broadcast_and_shuffled_grids_agree(spark, small_dir):
     from incidentlens.plans import catalog
 
@@ -164,7 +187,8 @@ def test_broadcast_and_shuffled_grids_agree(spark, small_dir):
     assert sorted(shuffled.select(*key).collect()) == expected
     # A grid too large to broadcast whole, whose busy cells (here any cell with 20 points)
     # meet a broadcast slice of the grid while the other cells are shuffled.
-    split = spatial.zone_join(clean, geometry, broadcast_limit_bytes=200_000, hot_cell_rows=20)
+    almost = spatial.grid_bytes(spatial.grid_for_join(geometry)[0], "rings") - 1
+    split = spatial.zone_join(clean, geometry, broadcast_limit_bytes=almost, hot_cell_rows=20)
     assert "Union" in split._jdf.queryExecution().executedPlan().toString()
     assert sorted(split.select(*key).collect()) == expected
     fallback = spatial.zone_join(clean, geometry, broadcast_limit_bytes=4096, hot_cell_rows=20)
