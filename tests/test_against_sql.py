@@ -32,6 +32,13 @@ def _norm(v):
     return v
 
 
+def _same(a, b):
+    """Equal, but for the last of the nine digits: values halfway between two may be rounded either way."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-9
+
+
 @pytest.fixture(scope="module")
 def duck(small_dir):
     con = duckdb.connect()
@@ -48,7 +55,7 @@ def test_dataset_matches_its_statement(spark, duck, small_dir, name):
     rel = duck.sql(STATEMENTS[name])
     want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
     assert list(spark_df.columns) == list(rel.columns)
-    assert got == want
+    assert got == want or _same(tuple(got), tuple(want))
 
 
 # Datasets most exposed to nulls, repeated rows and repeated keys.
