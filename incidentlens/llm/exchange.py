@@ -67,6 +67,9 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for each row, ``__row``: in order of doc_id, then of a hash of the text; nulls last.
 
     For steps that tell documents apart, where ids may be missing or repeated.
+    Where none is, the ids are the numbers and no text is moved.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("__row", F.col("doc_id").cast("long"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.llm.components import connected
+from incidentlens.llm.components import GROUP_LINKS, connected, forest, group_links, thinned
 from incidentlens.llm.exchange import bucket_count, by_bucket, numbered_rows, packed, packed_schema, runs, unpacked
 from incidentlens.llm.sampling import sampled_by_key
 from incidentlens.llm.words import word_blocks
@@ -167,22 +167,7 @@ def similar_links(left_keys: np.ndarray, left: list[np.ndarray], right_keys: np.
     common = overlaps(left, right)
     union = np.add.outer(sizes, others) - common
     a, b = np.nonzero(fit & (out_of * common >= least * union) & (left_keys[:, None] != right_keys))
-    return _forest(left_keys[a], right_keys[b])
-
-
-def _forest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Few pairs with the same components as the given ones."""
-    root: dict[int, int] = {}
-
-    def top(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    for x, y in zip(left.tolist(), right.tolist(), strict=True):
-        low, high = sorted((top(x), top(y)))
-        root[high] = low
-    return np.array([(x, top(x)) for x in root if top(x) != x], np.int64).reshape(-1, 2)
+    return forest(left_keys[a], right_keys[b])
 
 
 def _cells(met: DataFrame) -> DataFrame:
@@ -199,15 +184,15 @@ def _by_cell(rows: DataFrame) -> DataFrame:
     return rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
 
 
-def _sides(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, list[np.ndarray]]]:
-    """Of each cell the keys and sets of its two blocks."""
-    for _, i, j, own, keys, blobs in runs(batches, 3):
+def _sides(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[int, tuple[np.ndarray, list[np.ndarray], np.ndarray, list[np.ndarray]]]]:
+    """Of each cell its group, and the keys and sets of its two blocks."""
+    for pivot, i, j, own, keys, blobs in runs(batches, 3):
         key, once = np.unique(np.array(keys), return_index=True)
         block = np.array(own)[once]
         a, b = np.flatnonzero(block == i[0]), np.flatnonzero(block == j[0])
         if len(a) and len(b) and len(key) > 1:
             found = [np.frombuffer(blobs[n], kind) for n in once]
-            yield key[a], [found[n] for n in a], key[b], [found[n] for n in b]
+            yield pivot[0], (key[a], [found[n] for n in a], key[b], [found[n] for n in b])
 
 
 def close_sets(met: DataFrame, members: DataFrame) -> DataFrame:
@@ -216,16 +201,15 @@ def close_sets(met: DataFrame, members: DataFrame) -> DataFrame:
     So each whole set is later sent to one group alone, however many it met.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left_keys, left, right_keys, right in _sides(batches, np.uint32):
+        for pivot, (left_keys, left, right_keys, right) in _sides(batches, np.uint32):
             least = SKETCH_SHARE * np.minimum.outer([len(s) for s in left], [len(s) for s in right])
             a, b = np.nonzero((overlaps(left, right) >= least) & (left_keys[:, None] != right_keys))
             if len(a):
-                links = _forest(left_keys[a], right_keys[b])
-                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+                yield group_links(pivot, forest(left_keys[a], right_keys[b]))
 
     sketches = members.groupBy(F.col("set_key")).agg(F.first("sketch").alias("sketch"))
     placed = _cells(met).join(sketches, "set_key").select("cell.*", "set_key", "sketch")
-    return connected(_by_cell(placed).mapInArrow(compare, "a long, b long")).select(F.col("node").alias("set_key"), F.col("component").alias("pivot"))
+    return connected(thinned(_by_cell(placed).mapInArrow(compare, GROUP_LINKS))).select(F.col("node").alias("set_key"), F.col("component").alias("pivot"))
 
 
 def set_links(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -248,15 +232,15 @@ def set_links(docs: DataFrame, members: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sides in _sides(batches, np.uint64):
+        for pivot, sides in _sides(batches, np.uint64):
             links = similar_links(*sides)
             if len(links):
-                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+                yield group_links(pivot, links)
 
     kinds, names = [pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.binary()], ["pivot", "i", "j", "own", "set_key", "grams"]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id") == F.col("of_doc"))
     grams = texts.select("set_key", "text", "cells").mapInArrow(sets, "pivot long, i int, j int, own int, set_key long, grams binary")
-    return _by_cell(grams).mapInArrow(link, "a long, b long")
+    return thinned(_by_cell(grams).mapInArrow(link, GROUP_LINKS))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

@@ -47,6 +47,17 @@ def test_similar_documents(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_links_of_a_large_group_grow_with_its_size(spark, monkeypatch):
+    from incidentlens.llm import similarity
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 20)
+    words = [f"w{n}" for n in range(200)]
+    for n in (100, 200):  # near copies, cut into 5 and 10 blocks
+        docs = spark.createDataFrame([(d, " ".join([*words, f"own{d}"])) for d in range(n)] + [(n, "another text")], "doc_id long, text string")
+        members = similarity.set_members(docs).cache()
+        assert similarity.set_links(docs, members).count() == n - 1
+        assert {(r["doc_id"], r["component_id"]) for r in similar_documents(docs).collect()} == {*((d, 0) for d in range(n)), (n, n)}
+
+
 def test_repeated_passages(spark):
     rows = made_up_texts()
     found = {r["doc_id"]: r for r in repeat_report(spark.createDataFrame(rows, SCHEMA)).collect()}
