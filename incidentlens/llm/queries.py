@@ -26,8 +26,7 @@ def _fold(folds: int) -> Column:
 
 def sample_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two sampled segmentations per document with their scores, and a hash of the text that each decodes to."""
-    samples = segmentation.sampled_segmentations(read_table(spark, folder, "documents"), model_path(), k=2)
-    return (segmentation.decoded(samples, model_path())
+    return (segmentation.sampled_spellings(read_table(spark, folder, "documents"), model_path(), k=2)
             .select("doc_id", "sample", "n_pieces", "log_prob", "log_inclusion", F.sha2("text", 256).alias("text_sha256")))
 
 
