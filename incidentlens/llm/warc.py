@@ -8,10 +8,12 @@ once; the others refer to the first.
 from __future__ import annotations
 
 import base64
+import hashlib
 import io
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +30,19 @@ RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long,
                  "payload_bytes long, payload binary")
 
 
+def file_uri(path: str) -> str:
+    """``path`` as Arrow's file systems name it; they know Spark's ``s3a`` as ``s3``."""
+    return "s3" + path[3:] if path.startswith("s3a://") else path
+
+
+def _now() -> str:
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def page_dictionary(pages: DataFrame, samples: int = 400, most_chars: int = 50_000, size: int = 64_000) -> bytes:
     """A Zstandard dictionary built from at most ``samples`` records of at most ``most_chars`` characters.
 
@@ -37,7 +52,7 @@ def page_dictionary(pages: DataFrame, samples: int = 400, most_chars: int = 50_0
     records = pages.select(F.col("page_id").alias("__page"), F.encode("html", "utf-8").alias("__raw"), F.length("html").alias("__chars"))
     rows = sampled_by_key(records, "__page", samples, F.col("__chars") <= most_chars).collect()
     try:
-        return zstandard.train_dictionary(size, [_record(r["__page"], None, "response", None, "", bytes(r["__raw"])) for r in rows]).as_bytes()
+        return zstandard.train_dictionary(size, [_record(r["__page"], None, "response", None, "", bytes(r["__raw"]), _now()) for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -55,9 +70,9 @@ def with_first_copy(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return raw.join(firsts, F.col("digest") == F.col("__digest")).select("page_id", "url", "raw", "digest", refers.alias("refers_to"))
 
 
-def _record(page: int | None, url: str | None, kind: str, refers: int | None, digest: str, payload: bytes) -> bytes:
+def _record(page: int | None, url: str | None, kind: str, refers: int | None, digest: str, payload: bytes, date: str) -> bytes:
     """One WARC record; a revisit carries no payload, only its digest and length."""
-    fields = {"WARC-Type": kind, "WARC-Record-ID": RECORD_ID % ("" if page is None else page)}
+    fields = {"WARC-Type": kind, "WARC-Record-ID": RECORD_ID % ("" if page is None else page), "WARC-Date": date}
     if url is not None:
         fields["WARC-Target-URI"] = " ".join(url.split())
     fields |= {"WARC-Payload-Digest": f"sha1:{digest}", "X-Payload-Length": str(len(payload))}
@@ -75,10 +90,13 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes = b"", least
 
     ``folder`` is a path or URI that all workers reach. Each attempt of a task
     writes a file of its own, and only files of attempts that succeeded are
-    listed, so a lost executor leaves nothing wrong behind.
+    listed, so a lost executor leaves nothing wrong behind. All records bear the
+    time at which the job was started.
     """
+    date = _now()
+
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(file_uri(folder))
         store.create_dir(root)
         name, records = f"pages-{uuid.uuid4().hex}.warc.zst", 0
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -90,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes = b"", least
                     refers = refers.as_py()
                     out.write(packer.compress(_record(
                         page.as_py(), url.as_py(), "response" if refers is None else "revisit", refers,
-                        base64.b32encode(bytes.fromhex(digest.as_py())).decode(), raw.as_py())))
+                        base64.b32encode(bytes.fromhex(digest.as_py())).decode(), raw.as_py(), date)))
                     records += 1
         if records:
             yield pa.RecordBatch.from_pydict({"path": [f"{folder.rstrip('/')}/{name}"], "records": [records]})
@@ -116,12 +134,16 @@ def _page(record_id: str | None) -> int | None:
 
 
 def read_archives(archives: DataFrame, payload: bool = True, batch_bytes: int = 16_000_000) -> DataFrame:
-    """Every record of the listed archives; ``payload`` is null for revisits, or for all if not asked for."""
+    """Every record of the listed archives, each archive in a task of its own.
+
+    ``payload`` is null for revisits, or for all if not asked for. A response
+    whose payload does not have the digest and length of its header fails the read.
+    """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
     def read(path: str) -> Iterator[tuple]:
-        store, at = fs.FileSystem.from_uri(path)
+        store, at = fs.FileSystem.from_uri(file_uri(path))
         with store.open_input_stream(at, compression=None) as source:
             magic, size = struct.unpack("<II", source.read(8))
             if magic != DICTIONARY_FRAME:
@@ -129,10 +151,12 @@ def read_archives(archives: DataFrame, payload: bool = True, batch_bytes: int =
             dictionary = source.read(size)
             unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if size else None)
             for fields, body in _records(io.BufferedReader(unpacker.stream_reader(source, read_across_frames=True), 1 << 20)):
-                revisit = fields["WARC-Type"] == "revisit"
-                yield (_page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"],
-                       _page(fields.get("WARC-Refers-To")), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                       int(fields["X-Payload-Length"]), body if payload and not revisit else None)
+                revisit, page = fields["WARC-Type"] == "revisit", _page(fields["WARC-Record-ID"])
+                digest, length = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"])
+                if not revisit and (len(body), _digest(body)) != (length, digest):
+                    raise ValueError(f"{path}: the payload of record {page} is damaged")
+                yield (page, fields.get("WARC-Target-URI"), fields["WARC-Type"], _page(fields.get("WARC-Refers-To")),
+                       digest, length, body if payload and not revisit else None)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -148,7 +172,7 @@ def read_archives(archives: DataFrame, payload: bool = True, batch_bytes: int =
         if held:
             yield packed()
 
-    return archives.select("path").repartitionByRange("path").mapInArrow(rows, RECORD_SCHEMA)
+    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInArrow(rows, RECORD_SCHEMA)
 
 
 def archived(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
