@@ -1,7 +1,9 @@
-"""Finds licence notices by diagonal voting of word k-grams against notice templates."""
+"""Finds licences by diagonal voting of word k-grams against templates: their names and passages of their notices."""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,111 +13,137 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose words in a row always name a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-CREATIVE = r"(?:creative commons attribution|creativecommons org licenses by|under (?:an? |the )?cc by|cc by(?= (?:\d|nc|nd|sa)))"
-NC, SA, ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv(?:ative)?s?(?: works)?)"
-LICENSE = "licen[cs]e"
-
-#: Names of licences in lower-case words. Of names that start at the same word the first listed holds.
-NAMES = [
-    ("cc-by-nc-sa", CREATIVE + NC + SA), ("cc-by-nc-nd", CREATIVE + NC + ND), ("cc-by-nc", CREATIVE + NC),
-    ("cc-by-sa", CREATIVE + SA), ("cc-by-nd", CREATIVE + ND), ("cc-by", CREATIVE),
-    ("cc0", r"cc0|cc zero|creative commons zero|creativecommons org publicdomain zero"),
-    ("lgpl", rf"(?:lesser|library) general public {LICENSE}|lgpl(?:v?\d)?"),
-    ("agpl", rf"affero general public {LICENSE}|agpl(?:v?\d)?"),
-    ("gpl", rf"general public {LICENSE}|gpl(?:v?\d)?"),
-    ("mpl", rf"mozilla public {LICENSE}|mpl v?\d"),
-    ("epl", rf"eclipse public {LICENSE}|epl v?\d"),
-    ("apache", rf"apache (?:software )?{LICENSE}|apache v?2 0"),
-    ("mit", rf"mit {LICENSE}|{LICENSE} identifier mit"),
-    ("isc", rf"isc {LICENSE}|{LICENSE} identifier isc"),
-    ("0bsd", r"0bsd|zero clause bsd|bsd (?:0|zero) clause"),
-    ("bsd", rf"bsd (?:style )?{LICENSE}|bsd (?:\d|two|three|four) clause|(?:clause|simplified|modified|revised|new) bsd"),
-    ("boost", rf"boost software {LICENSE}"),
-    ("zlib", rf"zlib {LICENSE}"),
-    ("unlicense", r"the unlicense"),
-]
-
-#: Wordings of licence notices, as projects print them. Those without a label hold a name, which alone tells the licence.
+#: What the parts of Creative Commons licences are called.
+TERMS = {"nc": ["noncommercial", "non commercial"], "sa": ["sharealike", "share alike"], "nd": ["noderivatives", "noderivs", "no derivatives"]}
+
+#: Names that tell a licence wherever they stand; "license" also stands for its British spelling.
+NAMES = {
+    "cc0": ["cc0 1 0", "cc0 license", "cc0 public domain", "under cc0", "cc zero", "creative commons zero", "creativecommons org publicdomain zero"],
+    "lgpl": ["lesser general public license", "library general public license", "lgpl v2", "lgpl v3", "lgpl 2", "lgpl 3", "the lgpl", "lgpl license"],
+    "agpl": ["affero general public license", "agpl v3", "agpl 3", "the agpl", "agpl license"],
+    "gpl": ["general public license", "gpl v2", "gpl v3", "gpl 2", "gpl 3", "the gpl", "gpl license"],
+    "mpl": ["mozilla public license", "mpl 2 0", "mpl 1 1"],
+    "epl": ["eclipse public license", "epl 2 0", "epl 1 0"],
+    "apache": ["apache license", "apache software license", "apache 2 0"],
+    "mit": ["mit license", "license identifier mit"],
+    "isc": ["isc license", "license identifier isc"],
+    "0bsd": ["zero clause bsd", "bsd zero clause", "bsd 0 clause", "license identifier 0bsd"],
+    "bsd": ["bsd license", "bsd style license", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause", "2 clause bsd", "3 clause bsd", "4 clause bsd",
+            "simplified bsd", "modified bsd", "revised bsd", "new bsd"],
+    "boost": ["boost software license"],
+    "zlib": ["zlib license"],
+    "unlicense": ["the unlicense"],
+}
+
+FREE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+        "as published by the Free Software Foundation")
+SPDX_PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+#: Passages of licences and of their notices, as projects print them.
 NOTICES = [
-    (None, "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    (None, "Licensed under the Apache License, Version 2.0."),
+    ("mit", "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    (None, "This work is licensed under the GNU General Public License, version 3."),
-    (None, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-           "General Public License as published by the Free Software Foundation"),
-    (None, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS "
+               "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
+    ("gpl", FREE.format("")), ("lgpl", FREE.format("Lesser")), ("agpl", FREE.format("Affero")),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+            "with this file, You can obtain one at"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
-             "The software is provided as is"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("isc", SPDX_PERMISSION + ", provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", SPDX_PERMISSION + ". The software is provided as is"),
     ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
               "accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software"),
     ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
              "alter it and redistribute it freely, subject to the following restrictions"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
-    (None, "Licensed under CC BY-NC 4.0."),
-    (None, "Licensed under CC BY-SA 4.0."),
-    (None, "Licensed under CC BY 4.0."),
-    (None, "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 GRAM = 4
+WHOLE = 10  # shorter templates are names, and must stand word for word
+
+
+def creative_commons() -> list[tuple[str, str]]:
+    """Names of the six attribution licences: short, as in addresses, and spelt out."""
+    found = []
+    for parts in ([], ["sa"], ["nd"], ["nc"], ["nc", "sa"], ["nc", "nd"]):
+        label, short = "-".join(["cc-by", *parts]), " ".join(["by", *parts])
+        names = [f"cc {short}"] if parts else [f"cc by {version}" for version in ("4 0", "3 0", "2 5", "2 0", "1 0", "license")]
+        names += [f"creativecommons org licenses {short}"]
+        names += [" ".join(["creative commons attribution", *terms]) for terms in product(*[TERMS[p] for p in parts])]
+        found += [(label, name) for name in names]
+    return found
+
+
+def known_templates() -> list[tuple[str, str]]:
+    """Label and text of every name and notice."""
+    names = [(label, name) for label, names in NAMES.items() for name in names]
+    british = [(label, name.replace("license", "licence")) for label, name in names if "license" in name.split()]
+    return [*names, *british, *creative_commons(), *NOTICES]
 
 
 def _words(text):
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
 
 
-def _grams(words, size: int):
-    """The hash of each ``size`` words in a row, with the first word, in order."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1)))
-    return F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.slice(words, i, size)).alias("gram"), F.element_at(words, i).alias("word")))
+def _grams(words: Column) -> Column:
+    """From each word but the last, up to GRAM words in a row."""
+    starts = F.when(F.size(words) > 1, F.sequence(F.lit(1), F.size(words) - 1))
+    return F.transform(starts, lambda i: F.array_join(F.slice(words, i, GRAM), " "))
+
 
+def _hash(gram: Column) -> Column:
+    return F.xxhash64(F.substring_index(gram, " ", 2))
 
-def notice_grams(spark: SparkSession, notices=None, size: int = GRAM) -> DataFrame:
-    """One row per template position: gram, word, template, label, place, template_words."""
-    rows = [(n, label, text) for n, (label, text) in enumerate(NOTICES if notices is None else notices)]
-    table = spark.createDataFrame(rows, "template int, label string, text string").withColumn("words", _words(F.col("text")))
-    return (table.select("template", "label", F.size("words").alias("template_words"),
-                         F.posexplode(_grams(F.col("words"), size)).alias("place", "g"))
-            .select("template", "label", "template_words", "place", F.col("g.gram").alias("t_gram"), F.col("g.word").alias("t_word")))
 
+def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """One row per template and place where a gram of it starts: template, label, size, width, place, t_gram, t_hash.
+
+    ``size`` counts the template's words and ``width`` those of its grams: GRAM, or the whole of a shorter name.
+    """
+    table = spark.createDataFrame([(n, *t) for n, t in enumerate(templates)], "template int, label string, text string").withColumn("words", _words(F.col("text")))
+    sized = table.withColumn("size", F.size("words")).withColumn("width", F.least("size", F.lit(GRAM)))
+    return (sized.select("template", "label", "size", "width", F.posexplode(_grams(F.col("words"))).alias("place", "t_gram"))
+            .where(F.col("place") + F.col("width") <= F.col("size")).withColumn("t_hash", _hash(F.col("t_gram"))))
 
-def notice_spans(docs: DataFrame, notices=None, size: int = GRAM, slack: int = 3, least_share: float = 0.6) -> DataFrame:
-    """Spans of documents that repeat a notice: doc_id, text_key, label, first_word, last_word, share.
 
-    Every k-gram of every text is joined with the template positions that have
-    it. Matches on one diagonal (place in the text less place in the template)
-    vote together, and diagonals at most ``slack`` apart merge, which allows for
-    a few words put in or left out. A span counts if its votes cover at least
-    ``least_share`` of the template and lie as densely in the text; the first
-    word of each match is compared itself, so a hash alone decides nothing.
+def notice_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = None, slack: int = 3, least_share: float = 0.8) -> DataFrame:
+    """Spans of documents that repeat a template: doc_id, text_key, label, first_word, last_word, equal_words, share.
 
-    The templates are a fixed handful of sentences, so they are broadcast, and
-    only matches are shuffled.
+    Hashes of the first two words of every gram of every text are joined with
+    the template places that have them, and the remaining words are compared.
+    Matches on one diagonal (place in the text less place in the template) vote
+    together. Diagonals of a notice at most ``slack`` apart merge, which allows
+    for a few words put in or left out. Each span is then verified by the template
+    words that stand in it: all of a name, without a word between them;
+    ``least_share`` of a longer notice and of the span.
+
+    The templates are a fixed list of under 200 short texts, so they are
+    broadcast, and only matches are shuffled.
     """
-    templates = F.broadcast(notice_grams(docs.sparkSession, notices, size))
-    placed = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
-              .select("doc_id", "text_key", F.posexplode(_grams(F.col("words"), size)).alias("at", "g")))
-    hits = placed.join(templates, (F.col("g.gram") == F.col("t_gram")) & (F.col("g.word") == F.col("t_word")))
-    diagonals = (hits.groupBy("doc_id", "text_key", "template", "label", "template_words",
-                              (F.col("at") - F.col("place")).alias("diagonal"))
-                 .agg(F.countDistinct("place").alias("votes"), F.min("at").alias("first_at"), F.max("at").alias("last_at")))
-    of_template = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(of_template)
-    groups = diagonals.withColumn("new", F.when(apart <= slack, 0).otherwise(1)).withColumn("span", F.sum("new").over(of_template))
-    covered = lambda votes, total: F.least(F.lit(1.0), (votes + (size - 1)) / total)
-    return (groups.groupBy("doc_id", "text_key", "template", "label", "template_words", "span")
-            .agg(F.sum("votes").alias("votes"), F.min("first_at").cast("long").alias("first_word"),
-                 (F.max("last_at") + size - 1).cast("long").alias("last_word"))
-            .withColumn("share", covered(F.col("votes"), F.col("template_words")))
-            .where((F.col("share") >= least_share)
-                   & (covered(F.col("votes"), F.col("last_word") - F.col("first_word") + 1) >= least_share))
-            .select("doc_id", "text_key", "label", "first_word", "last_word", "share"))
+    known = F.broadcast(template_grams(docs.sparkSession, known_templates() if templates is None else templates))
+    placed = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(_grams(_words(F.col("text")))).alias("at", "gram")))
+    same = F.concat("gram", F.lit(" ")).startswith(F.concat("t_gram", F.lit(" ")))
+    hits = placed.join(known, (_hash(F.col("gram")) == F.col("t_hash")) & same)
+    of_template = ["doc_id", "text_key", "template", "label", "size", "width"]
+    diagonals = (hits.groupBy(*of_template, (F.col("at") - F.col("place")).alias("diagonal"))
+                 .agg(F.collect_set("place").alias("places"), F.min("at").alias("first_at"), F.max("at").alias("last_at")))
+    in_order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
+    apart = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    merges = (apart <= slack) & (F.col("size") >= WHOLE)
+    spans = (diagonals.withColumn("span", F.sum(F.when(merges, 0).otherwise(1)).over(in_order))
+             .groupBy(*of_template, "span")
+             .agg(F.flatten(F.collect_list("places")).alias("places"), F.min("first_at").cast("long").alias("first_word"),
+                  (F.max("last_at") + F.col("width") - 1).cast("long").alias("last_word"))
+             .withColumn("equal_words", F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("width") - 1))))))
+             .withColumn("share", F.col("equal_words") / F.col("size")))
+    least = F.when(F.col("size") < WHOLE, 1.0).otherwise(least_share)
+    return (spans.where((F.col("share") >= least) & (F.col("equal_words") / (F.col("last_word") - F.col("first_word") + 1) >= least))
+            .select("doc_id", "text_key", "label", "first_word", "last_word", "equal_words", "share"))
 
 
 def _stands_at(words, parts: list[str]):
@@ -124,7 +152,7 @@ def _stands_at(words, parts: list[str]):
 
 
 def phrase_places(docs: DataFrame) -> DataFrame:
-    """Per document its words and the places (from 0) where a licence phrase starts: n_words, names, places, phrase_labels."""
+    """Per document its words and the places (from 0) where a licence phrase starts: n_words, places, phrase_labels."""
     words = F.col("words")
     found = []
     for phrase, label in PHRASES.items():
@@ -135,40 +163,33 @@ def phrase_places(docs: DataFrame) -> DataFrame:
         places = F.filter(starts, _stands_at(words, parts))
         found.append((label, F.coalesce(places, F.array().cast("array<int>"))))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
-            .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), named_licenses(words).alias("names"),
+            .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
                     *[places.alias(label) for label, places in found])
-            .select("doc_id", "text_key", "n_words", "names", F.concat(*[F.col(label) for label, _ in found]).alias("places"),
+            .select("doc_id", "text_key", "n_words", F.concat(*[F.col(label) for label, _ in found]).alias("places"),
                     F.array_compact(F.array(*[F.when(F.size(label) > 0, F.lit(label)) for label, _ in found]))
                     .alias("phrase_labels")))
 
 
-def named_licenses(words: Column) -> Column:
-    """Labels of the licence names among the words, in order; a longer name hides those inside it."""
-    names = F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(words, " ")), F.lit(" (" + "|".join(f"(?:{n})" for _, n in NAMES) + ")(?= |$)"), F.lit(0))
-    # what follows a name is not part of the match, so a lookahead in it is met by a version put behind
-    label = lambda name: F.coalesce(*[F.when(F.concat(name, F.lit(" 4")).rlike(f"^ (?:{n})(?: 4)$"), F.lit(known)) for known, n in NAMES])
-    return F.transform(names, label)
-
-
 def _best(spans: Column) -> Column:
-    """The spans that no better one of another licence overlaps."""
-    beats = lambda a, b: ((a["label"] != b["label"]) & (a["share"] > b["share"])
-                          & (a["first_word"] <= b["last_word"]) & (b["first_word"] <= a["last_word"]))
+    """The spans that none of another licence overlaps which has more equal words, or as many of a shorter template."""
+    beats = lambda a, b: ((a["label"] != b["label"]) & (a["first_word"] <= b["last_word"]) & (b["first_word"] <= a["last_word"])
+                          & ((a["equal_words"] > b["equal_words"]) | ((a["equal_words"] == b["equal_words"]) & (a["share"] > b["share"]))))
     return F.filter(spans, lambda own: ~F.exists(spans, lambda other: beats(other, own)))
 
 
-def license_scan(docs: DataFrame, notices=None) -> DataFrame:
-    """Per document the licences it names.
+def license_scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Per document the licences it names or quotes.
 
     Columns: doc_id, n_words, n_base (places of a phrase), first_word and
     last_word (their smallest and largest start, null without one),
-    base_labels (of phrases), labels (these, and those of names and of notices
-    without a name; distinct, sorted and joined by commas) and score: the largest share of a
-    notice that was found, and at least 0.5 where a phrase or name stands. Null and empty texts have no words and no
-    labels. Repeated rows each get their own result.
+    base_labels (of phrases), labels (these, and those of verified spans;
+    distinct, sorted and joined by commas) and score: the largest share of a
+    template found, 0 without one, and at least 0.5 where a phrase stands. Null
+    and empty texts have no words and no labels. Repeated rows each get their
+    own result, and an empty table gives no rows.
     """
-    notes = (notice_spans(docs, notices).groupBy(F.col("doc_id").alias("n_doc"), F.col("text_key").alias("n_key"))
-             .agg(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "share", "first_word", "last_word"))).alias("spans"), F.max("share").alias("share")))
+    notes = (notice_spans(docs, templates).distinct().groupBy(F.col("doc_id").alias("n_doc"), F.col("text_key").alias("n_key"))
+             .agg(F.collect_list(F.struct("label", "share", "equal_words", "first_word", "last_word")).alias("spans"), F.max("share").alias("share")))
     base = phrase_places(docs)
     joined = base.join(notes, F.col("doc_id").eqNullSafe(F.col("n_doc")) & (F.col("text_key") == F.col("n_key")), "left")
     none = F.array().cast("array<string>")
@@ -177,5 +198,5 @@ def license_scan(docs: DataFrame, notices=None) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         text(F.col("phrase_labels")).alias("base_labels"),
-        text(F.concat("phrase_labels", "names", F.coalesce(_best(F.col("spans"))["label"], none))).alias("labels"),
-        F.greatest(F.coalesce("share", F.lit(0.0)), F.when((F.size("places") > 0) | (F.size("names") > 0), 0.5).otherwise(0.0)).alias("score"))
+        text(F.concat("phrase_labels", F.coalesce(_best(F.col("spans"))["label"], none))).alias("labels"),
+        F.greatest(F.coalesce("share", F.lit(0.0)), F.when(F.size("places") > 0, 0.5).otherwise(0.0)).alias("score"))
