@@ -126,7 +126,8 @@ def notice_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = None
     broadcast, and only matches are shuffled.
     """
     known = F.broadcast(template_grams(docs.sparkSession, known_templates() if templates is None else templates))
-    placed = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(_grams(_words(F.col("text")))).alias("at", "gram")))
+    placed = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
+              .select("doc_id", "text_key", F.posexplode(_grams(F.col("words"))).alias("at", "gram")))
     same = F.concat("gram", F.lit(" ")).startswith(F.concat("t_gram", F.lit(" ")))
     hits = placed.join(known, (_hash(F.col("gram")) == F.col("t_hash")) & same)
     of_template = ["doc_id", "text_key", "template", "label", "size", "width"]
