@@ -15,7 +15,7 @@ def touched_records(store: DataFrame, updates: DataFrame) -> tuple[DataFrame, Da
     if FIELD_META not in store.columns:
         before = before.withColumn(FIELD_META, F.lit(None).cast(FIELD_META_TYPE))
     before = before.select(*STORE_COLUMNS, FIELD_META)
-    return before, merge_fields(before.unionByName(updates.select(*STORE_COLUMNS), allowMissingColumns=True))
+    return before, merge_fields(before, updates)
 
 
 def row_changes(before: DataFrame, after: DataFrame, key: str = "report_number") -> DataFrame:

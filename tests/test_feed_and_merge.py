@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from incidentlens.operators.upsert import merge_records
+from incidentlens.operators.upsert import merge_fields, merge_records
 from incidentlens.sources import feed as feed_source
 from incidentlens.sources.tables import read_feed, read_store
 
@@ -100,6 +100,21 @@ def test_merge_laws_replay_split_and_order(spark):
     assert split == expected
 
 
+def test_records_travel_whole_and_frequent_keys_are_reduced(spark):
+    # Made-up records: one key holds most rows, with fields that come and go.
+    draw = random.Random(11)
+    records = [("HOT" if n % 4 else f"K{n % 7}", n, {f: draw.choice([None, f"{f}{n}"]) for f in draw.sample("abcd", draw.randint(0, 4))})
+               for n in range(1, 300)]
+    store_rows = [("HOT", 0, {"e": "s"}), ("Z", 0, {"a": "z"})]
+    store, feed = spark.createDataFrame(store_rows, STORE_SCHEMA), spark.createDataFrame(records, STORE_SCHEMA)
+    expected = brute_force_merge(store_rows + records)
+    for merged in (merge_fields(store, feed, frequent_rows=5), merge_records(store, feed, key_broadcast_limit=0)):
+        assert _as_dict(merged) == expected
+        assert "posexplode" not in merged._jdf.queryExecution().toString()
+    orders = [{r.report_number: list(r.record) for r in merge_fields(store, feed, frequent_rows=n).collect()} for n in (5, 1000)]
+    assert orders[0] == orders[1]
+
+
 def test_feed_records_merge_matches_brute_force_on_tables(spark, tiny_dir):
     feed = read_feed(spark, tiny_dir)
     store = read_store(spark, tiny_dir)
