@@ -64,8 +64,8 @@ def field_value(record: Column, name: str) -> Column:
     return F.when(F.map_contains_key(record, F.lit(name)), F.try_element_at(record, F.lit(name))).otherwise(folded)
 
 
-def typed_incidents(store: DataFrame, record_col: str = "record") -> DataFrame:
-    """One row per record: the fourteen fields, timestamps parsed row by row.
+def typed_incidents(store: DataFrame, record_col: str = "record", *kept: Column) -> DataFrame:
+    """One row per record: the fourteen fields, timestamps parsed row by row, after any ``kept`` columns.
 
     The fields are produced by a one-element ``inline``: Catalyst keeps later
     filters above a generator, so each field is read from the map once per
@@ -79,7 +79,7 @@ def typed_incidents(store: DataFrame, record_col: str = "record") -> DataFrame:
         if name in TIMESTAMP_FIELDS:
             value = parse_timestamp(value)
         cols.append(value.alias(name))
-    return store.select(F.inline(F.array(F.struct(*cols))))
+    return store.select(*kept, F.inline(F.array(F.struct(*cols))))
 
 
 def coordinate(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Incident counts per zone and category, kept current while feed records stream in.
 
 Each batch is merged into the store. Only the records it touches are cleaned
-and placed in zones, once as they were and once as they are now; the difference
-is added to the counts. Counts are written as versions that name the store
+and placed in zones, once as the old store version has them and once as the new
+one does; the difference is added to the counts. Counts are written as versions that name the store
 version they belong to. If that is not the latest one, because a run stopped
 between the two writes or another job wrote to the store, they are counted anew
 from the whole store.
@@ -13,21 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.operators.changes import touched_records
 from incidentlens.operators.cleaning import clean_incidents, typed_incidents
 from incidentlens.operators.spatial import zone_join
 from incidentlens.session import stored
 from incidentlens.sources.feed import feed_records
-from incidentlens.sources.keyed_store import current_store, merge_into_store
+from incidentlens.sources.keyed_store import current_store, merge_into_store, read_store_version
 from incidentlens.sources.store import latest_version, next_version_path, read_latest
 from incidentlens.streaming.ingest import landing_stream
 
 KEYS = ["zone_id", "zone_name", "crime_against_category"]
 
 
-def zone_category_totals(store: DataFrame, geometry: DataFrame) -> DataFrame:
-    """Clean incidents of a store per zone and crime-against category."""
-    joined = zone_join(clean_incidents(typed_incidents(store)), geometry)
+def zone_category_totals(store: DataFrame, geometry: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Clean incidents of a store per zone and crime-against category, with ``keys`` only those of its report numbers."""
+    typed = typed_incidents(store, "record", F.col("report_number").alias("_key"))
+    if keys is not None:
+        typed = typed.join(keys.select(F.col("report_number").alias("_key")).distinct(), "_key", "left_semi")
+    joined = zone_join(clean_incidents(typed.drop("_key")), geometry)
     return joined.where(F.col("zone_id").isNotNull()).groupBy(*KEYS).agg(F.count("*").cast("bigint").alias("incident_count"))
 
 
@@ -55,14 +57,15 @@ def _marked(counts: DataFrame) -> DataFrame:
 def count_batch(batch: DataFrame, base_store: DataFrame, geometry: DataFrame, store_root: str, counts_root: str) -> None:
     """Merges one batch into the store and brings the counts up to date."""
     counts = current_counts(base_store, geometry, store_root, counts_root)
-    store = current_store(base_store, store_root)
+    before = current_store(base_store, store_root)
     updates = stored(feed_records(batch), "batch")
-    before, after = touched_records(store, updates)
-    change = zone_category_totals(after, geometry).unionByName(
-        zone_category_totals(before, geometry).withColumn("incident_count", -F.col("incident_count")))
+    version = merge_into_store(updates, store_root, base_store)
+    after = read_store_version(base_store.sparkSession, store_root, version)
+    change = zone_category_totals(after, geometry, updates).unionByName(
+        zone_category_totals(before, geometry, updates).withColumn("incident_count", -F.col("incident_count")))
     summed = counts.unionByName(change).groupBy(*KEYS).agg(F.sum("incident_count").alias("incident_count"))
     updated = stored(_marked(summed.where(F.col("incident_count") != 0)), "counts")
-    _write_counts(updated, counts_root, merge_into_store(updates, store_root, base_store))
+    _write_counts(updated, counts_root, version)
 
 
 def run_until_caught_up(spark: SparkSession, landing_path: str, base_store: DataFrame, geometry: DataFrame, store_root: str,
