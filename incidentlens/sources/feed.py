@@ -75,8 +75,12 @@ def feed_records(feed: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def feed_scan(feed: DataFrame, start=DEFAULT_START, end=None) -> DataFrame:
-    """One row per distinct ``seq`` of mergeable records in the day range."""
-    return feed_records(feed, start, end).dropDuplicates(["seq"])
+    """One row per distinct ``seq`` of mergeable records in the day range.
+
+    Rows that share a ``seq`` are copies, so they are dropped as landed: a body takes half the room of its field map.
+    """
+    landed = feed.where(_in_range(F.col("page_day"), start, end)).select("seq", "page_day", "body")
+    return feed_records(landed.dropDuplicates(["seq"]))
 
 
 def skipped_feed_records(feed: DataFrame) -> DataFrame:
