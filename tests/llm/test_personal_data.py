@@ -9,7 +9,7 @@ import hashlib
 import random
 import re
 
-from incidentlens.llm.personal_data import personal_data, span_report
+from incidentlens.llm.personal_data import personal_data, span_report, train_candidates
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -76,3 +76,11 @@ def test_rows_stay_apart_and_empty_tables_give_nothing(spark):
     docs = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (None, "x"), (1, None)], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["kind"] or "") for r in personal_data(docs).collect()) == [(0, "")] + [(1, "")] * 3 + [(1, "email")] * 2
     assert span_report(docs.where("doc_id = 5")).count() == 0
+
+
+def test_rare_kinds_count_among_very_many_candidates(spark):
+    # Made-up candidates: many addresses that are not personal, few tokens that are.
+    spans = spark.range(60_130).selectExpr(
+        "id as row", "if(id < 130, 'secret', 'address') as kind", "0 as start", "false as known",
+        "if(id < 130, 'token = ', 'at ') as before", "if(id < 130, md5(cast(id as string)), concat('x', id, '@y')) as hit")
+    assert set(train_candidates(spans)[1]) == {"secret"}
