@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from incidentlens.llm.licenses import license_scan, notice_spans
 from incidentlens.llm.mixing import mix_plan, mixed
 from incidentlens.llm.neighbours import nearest
+from incidentlens.llm.queries import sample_segmentations
 from incidentlens.llm.segmentation import decoded, piece_model, sample_block, sampled_segmentations, sampled_spellings
 from incidentlens.llm.warc import DICTIONARY_FRAME, _record, file_uri, page_dictionary, read_archives, write_archives
 
@@ -182,3 +183,10 @@ def test_segmentations_round_trip(spark):
     at_once = sampled_spellings(docs.withColumn("pieces", F.lit(1)).withColumn("sample", F.lit("x")), MODEL, k=3)
     assert sorted(at_once.select(*again[0].__fields__).collect()) == sorted(again)
     assert sampled_segmentations(docs.limit(0), MODEL).collect() == []
+
+
+def test_the_segmentations_themselves_are_returned(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Hello  world"), (2, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = {(r["doc_id"], r["sample"]): r["pieces"] for r in sampled_segmentations(docs, MODEL, k=2).collect()}
+    assert {(r["doc_id"], r["sample"]): r["pieces"] for r in sample_segmentations(spark, str(tmp_path)).collect()} == drawn
