@@ -58,6 +58,16 @@ def test_links_of_a_large_group_grow_with_its_size(spark, monkeypatch):
         assert {(r["doc_id"], r["component_id"]) for r in similar_documents(docs).collect()} == {*((d, 0) for d in range(n)), (n, n)}
 
 
+def test_links_to_many_leaders_are_reduced_before_they_are_followed(spark, monkeypatch):
+    from incidentlens.llm import components
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, purpose: written.append((purpose, df.cache().count())) or df)
+    links = spark.range(100, 600).selectExpr("id as a", "explode(sequence(0, 49)) as b").union(spark.createDataFrame([(900, 901)], "a long, b long"))
+    found = {r["node"]: r["component"] for r in components.connected(links).collect()}
+    assert found == {**{n: 0 for n in [*range(50), *range(100, 600)]}, 900: 900, 901: 900}
+    assert dict(written[:1]) == {"links": 550}
+
+
 def test_repeated_passages(spark):
     rows = made_up_texts()
     found = {r["doc_id"]: r for r in repeat_report(spark.createDataFrame(rows, SCHEMA)).collect()}
