@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from incidentlens.operators import spatial
+from incidentlens.operators import changes, spatial, upsert
 from incidentlens.operators.changes import row_changes
 from incidentlens.operators.upsert import merge_records
 from incidentlens.plans import catalog, ingestion
@@ -142,3 +142,13 @@ def test_reports_agree_with_the_single_datasets(spark, tiny_dir):
     assert [figures["ingest", m, ""] for m in ("new_records", "start_date", "end_date")] == [str(v) for v in stats]
     assert figures["clean", "row_count", ""] == str(catalog.ingestion_job(spark, tiny_dir).count())
     assert figures["joined", "columns", ""].endswith("geometry, zone_id, zone_name, area_name")
+
+
+def test_live_counts_merge_a_batch_once(spark, tiny_dir, monkeypatch):
+    merges = []
+    for module in (changes, upsert):
+        merge = module.merge_fields
+        monkeypatch.setattr(module, "merge_fields", lambda *a, merge=merge, **k: merges.append(1) or merge(*a, **k))
+    store, batch, work = read_store(spark, tiny_dir), read_feed(spark, tiny_dir).where("seq % 50 = 0"), new_work_dir(spark, "one-merge")
+    zone_counts.count_batch(batch, store, spatial.zone_geometry(read_zones(spark, tiny_dir)), f"{work}/store", f"{work}/counts")
+    assert len(merges) == 1
