@@ -44,3 +44,7 @@ def test_small_update_sets_split_the_store_by_broadcast(spark, small_dir):
     plan = _plan(merge_records(read_store(spark, small_dir), updates))
     split = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftOuter" in line]
     assert split
+
+
+def test_offense_ids_are_counted_and_chosen_in_one_pass(spark, small_dir):
+    assert "Join" not in catalog.collapsed_offenses(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
