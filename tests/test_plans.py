@@ -48,3 +48,8 @@ def test_small_update_sets_split_the_store_by_broadcast(spark, small_dir):
 
 def test_offense_ids_are_counted_and_chosen_in_one_pass(spark, small_dir):
     assert "Join" not in catalog.collapsed_offenses(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_landed_copies_are_dropped_before_bodies_are_parsed(spark, small_dir):
+    plan = catalog.feed_scan(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("from_json") < plan.index("Aggregate")
