@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.operators.upsert import merge_fields
+from incidentlens.session import stored
 from incidentlens.sources.store import FIELD_META, FIELD_META_TYPE, STORE_COLUMNS
 
 
 def touched_records(store: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store rows of the keys that ``updates`` carries, before and after merging them."""
+    """Store rows of the keys that ``updates`` carries, before and after merging them.
+
+    The rows before are stored, so that the whole store is searched for them once.
+    """
     before = store.join(updates.select("report_number").distinct(), "report_number", "left_semi")
     if FIELD_META not in store.columns:
         before = before.withColumn(FIELD_META, F.lit(None).cast(FIELD_META_TYPE))
-    before = before.select(*STORE_COLUMNS, FIELD_META)
+    before = stored(before.select(*STORE_COLUMNS, FIELD_META), "touched")
     return before, merge_fields(before, updates)
 
 

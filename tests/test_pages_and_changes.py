@@ -87,6 +87,15 @@ def test_row_changes(spark):
         ("moved", "changed", "beat+latitude", None, 2.0), ("gone", "removed", "", "K1", 1.0), ("new", "added", "", "K2", 1.0)}
 
 
+def test_touched_rows_are_found_once(spark):
+    schema = "report_number string, seq bigint, record map<string,string>"
+    store = spark.createDataFrame([(f"r{n}", n, {"a": str(n)}) for n in range(4)], schema)
+    before, after = changes.touched_records(store, spark.createDataFrame([("r1", 9, {"b": "x"}), ("new", 8, {"a": "y"})], schema))
+    assert before.inputFiles() and set(before.inputFiles()) == set(after.inputFiles())
+    assert [(r.report_number, r.record) for r in before.collect()] == [("r1", {"a": "1"})]
+    assert {r.report_number: r.record for r in after.collect()} == {"r1": {"a": "1", "b": "x"}, "new": {"a": "y"}}
+
+
 def test_changes_turn_the_old_clean_table_into_the_new_one(spark, tiny_dir):
     changed = {r.report_number: r for r in catalog.clean_table_changes(spark, tiny_dir).collect()}
     merged = merge_records(read_store(spark, tiny_dir), feed_records(read_feed(spark, tiny_dir)))
