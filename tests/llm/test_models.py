@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from incidentlens.llm.katz import katz_scores, train_katz
+from incidentlens.llm.katz import katz_scores, train_and_score, train_katz
 from incidentlens.llm.line_quality import LineModel, content_only, judged, train_line_model
 from incidentlens.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -89,3 +89,20 @@ def test_katz_scores_every_word_by_its_own_pairs(spark):
         assert (found[doc]["n_tokens"], found[doc]["n_known"]) == (len(tokens), sum(single[b] > 0 for _, b in tokens))
         assert abs(found[doc]["base_score"] - sum(np.log10(own(b)) for _, b in tokens)) < 1e-9
         assert abs(found[doc]["score"] - sum(np.log10(probability(*p)) for p in tokens)) < 1e-9
+
+
+def test_katz_counts_once_and_moves_little_for_each_token(spark):
+    random = np.random.default_rng(11)
+    texts = [" ".join(f"w{n}" for n in random.zipf(1.3, 400) % 5000) for _ in range(120)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    model, found = train_and_score(docs, F.col("doc_id") % 3 != 0)
+    apart = train_katz(docs.where("doc_id % 3 != 0"))
+    assert (model.tokens, model.slots) == (apart.tokens, apart.slots)
+    assert model.tokens == 80 * 401
+    expected = {r["doc_id"]: r for r in katz_scores(docs, apart).collect()}
+    rows = found.collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert np.allclose(row, expected[row["doc_id"]], rtol=1e-12)
+    answers = model.counts.agg(F.sum(F.octet_length("found"))).first()[0]
+    assert answers < 2 * 120 * 401
