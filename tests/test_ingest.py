@@ -7,6 +7,8 @@ import datetime as dt
 from incidentlens.operators import ingest
 from incidentlens.plans import catalog, ingestion
 from incidentlens.session import new_work_dir
+from incidentlens.sources import keyed_store
+from incidentlens.sources.store import empty_store
 from incidentlens.sources.tables import read_feed, read_store
 
 TODAY = dt.date(2026, 1, 31)
@@ -98,3 +100,12 @@ def test_ingestion_job_on_empty_inputs_gives_an_empty_clean_table(spark):
     assert result.clean.count() == 0 and result.clean.columns == CLEAN_COLUMNS
     assert result.published.count() == 0 and result.published.columns == CLEAN_COLUMNS
     assert result.published_rows == 0
+
+
+def test_a_larger_store_is_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keyed_store, "PART_ROWS", 10)
+    feed = spark.range(1000).selectExpr("id AS seq", "DATE'2025-01-05' AS page_day", """concat('{"report_number":"r', id, '"}') AS body""")
+    run = ingestion.incremental_ingest(empty_store(spark), feed, new_work_dir(spark, "t"), TODAY)
+    tasks = {file.split("/")[-1].split("-")[1] for file in run.store.inputFiles()}
+    assert run.store.count() == 1000
+    assert len(tasks) > keyed_store.FEWEST_PARTS
